@@ -268,3 +268,19 @@ WITH ids AS (SELECT movieId, 1 AS m, 0 AS u FROM movies
 SELECT movieId, MAX(m) = 1 AS in_movies, CAST(SUM(u) AS BIGINT) AS upload_rows FROM ids
 GROUP BY movieId HAVING COUNT(*) > 1
 """
+
+
+# --- arrival delays -------------------------------------------------------------
+
+LATE_AFTER_SECONDS = 7 * 86400
+
+
+def late_arrivals(uploads: DataFrame) -> DataFrame:
+    """Per UTC arrival day: accepted rows, rows over a week late and the largest delay."""
+    from ..functions.time import ntz_epoch_seconds
+    rows = accepted_rating_rows(uploads, keep_received_at=True)
+    delay = ntz_epoch_seconds("received_at") - F.col("timestamp")
+    return (rows.select(F.col("received_at").cast("date").alias("arrival_day"), delay.alias("delay"))
+            .groupBy("arrival_day").agg(F.count("*").alias("num_rows"),
+                                        F.count_if(F.col("delay") > LATE_AFTER_SECONDS).alias("late_rows"),
+                                        F.max("delay").alias("max_delay_s")))
