@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, genres, reports, stats, timeline, uploads, users
+from ..operators import catalog, genres, graph, reports, sketches, stats, timeline, uploads, users
 from ..session import work_root
 from ..sources.tables import read_table
 
@@ -255,3 +255,31 @@ def movie_upload_rejects_job(spark, tables_dir):
     work_root(spark)
     rows = uploads.movie_upload_rows(_t(spark, tables_dir, "movie_uploads"), _movies(spark, tables_dir))
     return uploads.movie_upload_rejects(rows, uploads.movie_upload_status(rows))
+
+
+# --- approximate statistics and sampling ---------------------------------------
+
+def approx_distinct_raters_per_movie_job(spark, tables_dir):
+    return sketches.approx_distinct_raters_per_movie(_ratings(spark, tables_dir))
+
+
+def approx_rating_quantiles_job(spark, tables_dir):
+    return sketches.approx_rating_quantiles(_ratings(spark, tables_dir))
+
+
+def approx_heavy_hitter_movies_job(spark, tables_dir):
+    return sketches.heavy_hitter_movies(_ratings(spark, tables_dir))
+
+
+def stratified_rating_sample_job(spark, tables_dir):
+    return sketches.stratified_rating_sample(_ratings(spark, tables_dir))
+
+
+# --- rating graph ---------------------------------------------------------------
+
+def rating_graph_pagerank_job(spark, tables_dir):
+    return graph.pagerank(_ratings(spark, tables_dir))
+
+
+def rating_graph_components_job(spark, tables_dir):
+    return graph.connected_components(_ratings(spark, tables_dir))
