@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, genres, graph, reports, sketches, stats, timeline, uploads, users
+from ..operators import catalog, genres, graph, models, reports, sketches, stats, timeline, uploads, users
 from ..session import work_root
 from ..sources.tables import read_table
 
@@ -283,3 +283,22 @@ def rating_graph_pagerank_job(spark, tables_dir):
 
 def rating_graph_components_job(spark, tables_dir):
     return graph.connected_components(_ratings(spark, tables_dir))
+
+
+# --- models ---------------------------------------------------------------------
+
+def baseline_rating_predictor_job(spark, tables_dir):
+    return models.baseline_predictor(_ratings(spark, tables_dir))
+
+
+def als_rating_model_job(spark, tables_dir):
+    return models.als_holdout_predictions(_ratings(spark, tables_dir))
+
+
+def user_top_n_recommendations_job(spark, tables_dir):
+    return models.recommend_unrated(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def user_taste_clusters_job(spark, tables_dir):
+    work_root(spark)
+    return models.taste_clusters(_ratings(spark, tables_dir), _movies(spark, tables_dir))
