@@ -114,7 +114,9 @@ def session_rows(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
                .withColumn("_new", F.col("_before").isNull()
                            | (F.col("timestamp") - F.col("_before") > gap)))
     started = F.when(F.col("_new"), F.col("timestamp"))
-    running = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    # A range frame takes in every row with the same time, so rows tied on
+    # time agree on their session whatever order a later sort gives them.
+    running = in_day.rangeBetween(Window.unboundedPreceding, 0)
     local = flagged.withColumn("_local_start", F.max(started).over(running))
     day_starts = flagged.groupBy("userId", "_day").agg(F.max(started).alias("_day_start"))
     carried = day_starts.select(
