@@ -56,21 +56,28 @@ def _day(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     return df.withColumn("_day", epoch_day(ts))
 
 
+def _whole(w: Window) -> Window:
+    return w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def user_rating_history(ratings: DataFrame) -> DataFrame:
-    """Each user's rows in (timestamp, movieId, rating) order with seq and previous rating."""
+    """Each user's rows in (timestamp, movieId, rating) order with seq and previous rating.
+
+    One window pass per (user, day) numbers the rows and finds each day's
+    last row; the day summaries (one row per active day) carry the offset
+    and the previous day's last rating into the next day.
+    """
     rows = _day(ratings.select("userId", "movieId", "rating", "timestamp"))
-    order = ["timestamp", "movieId", "rating"]
-    in_day = Window.partitionBy("userId", "_day").orderBy(*order)
+    in_day = Window.partitionBy("userId", "_day").orderBy("timestamp", "movieId", "rating")
     local = (rows.withColumn("_seq", F.row_number().over(in_day))
-             .withColumn("_prev", F.lag("rating").over(in_day)))
-    days = (rows.groupBy("userId", "_day")
-            .agg(F.count("*").alias("_cnt"), F.max(F.struct(*order)).alias("_last")))
+             .withColumn("_prev", F.lag("rating").over(in_day))
+             .withColumn("_last", F.lead("rating").over(in_day).isNull()))
     by_day = Window.partitionBy("userId").orderBy("_day")
-    carried = days.select(
+    carried = local.where("_last").select(
         "userId", "_day",
-        F.coalesce(F.sum("_cnt").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
+        F.coalesce(F.sum("_seq").over(by_day.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
-        F.lag(F.col("_last.rating")).over(by_day).alias("_prev_day_last"))
+        F.lag("rating").over(by_day).alias("_prev_day_last"))
     joined = local.join(carried, ["userId", "_day"])
     prev = F.when(F.col("_seq") == 1, F.col("_prev_day_last")).otherwise(F.col("_prev"))
     return joined.select("userId", "movieId", "rating", "timestamp",
@@ -80,17 +87,19 @@ def user_rating_history(ratings: DataFrame) -> DataFrame:
 
 def movie_running_average(ratings: DataFrame) -> DataFrame:
     """Cumulative count and mean of each movie's ratings at each of its timestamps."""
-    per_ts = _day(ratings.groupBy("movieId", "timestamp")
-                  .agg(F.count("*").alias("_n"), F.sum("rating").alias("_s")))
-    in_day = Window.partitionBy("movieId", "_day").orderBy("timestamp") \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    local = (per_ts.withColumn("_cn", F.sum("_n").over(in_day))
-             .withColumn("_cs", F.sum("_s").over(in_day)))
-    days = per_ts.groupBy("movieId", "_day").agg(F.sum("_n").alias("_dn"), F.sum("_s").alias("_ds"))
+    # One shuffle on (movie, day) serves both the per-timestamp sums and the
+    # window; a hot movie is spread over its active days.
+    per_ts = (_day(ratings.select("movieId", "timestamp", "rating")).repartition("movieId", "_day")
+              .groupBy("movieId", "_day", "timestamp")
+              .agg(F.count("*").alias("_n"), F.sum("rating").alias("_s")))
+    in_day = Window.partitionBy("movieId", "_day").orderBy("timestamp")
+    upto = in_day.rowsBetween(Window.unboundedPreceding, 0)
+    local = (per_ts.withColumn("_cn", F.sum("_n").over(upto)).withColumn("_cs", F.sum("_s").over(upto))
+             .withColumn("_last", F.lead("timestamp").over(in_day).isNull()))
     before = Window.partitionBy("movieId").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("movieId", "_day",
-                          F.coalesce(F.sum("_dn").over(before), F.lit(0)).alias("_on"),
-                          F.coalesce(F.sum("_ds").over(before), F.lit(0.0)).alias("_os"))
+    carried = local.where("_last").select(
+        "movieId", "_day", F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_on"),
+        F.coalesce(F.sum("_cs").over(before), F.lit(0.0)).alias("_os"))
     joined = local.join(carried, ["movieId", "_day"])
     count_to_date = F.col("_on") + F.col("_cn")
     return joined.select("movieId", "timestamp", count_to_date.cast("bigint").alias("count_to_date"),
@@ -101,30 +110,31 @@ def session_rows(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
     """Ratings rows with ``session_start``: the first timestamp of the row's session.
 
     A session starts at a user's first row and wherever the time since the
-    previous row exceeds ``gap`` seconds.
+    previous row exceeds ``gap`` seconds. Breaks inside a day are found in
+    one window pass; whether a day's first row opens a session, and which
+    session is open when a day begins, come from a pass over day summaries.
     """
     rows = _day(ratings.select("userId", "movieId", "timestamp"))
     in_day = Window.partitionBy("userId", "_day").orderBy("timestamp")
-    by_day = Window.partitionBy("userId").orderBy("_day")
-    day_ends = rows.groupBy("userId", "_day").agg(F.max("timestamp").alias("_max"))
-    prev_day_end = day_ends.select("userId", "_day", F.lag("_max").over(by_day).alias("_prev_end"))
-    flagged = (rows.withColumn("_prev", F.lag("timestamp").over(in_day))
-               .join(prev_day_end, ["userId", "_day"])
-               .withColumn("_before", F.coalesce("_prev", "_prev_end"))
-               .withColumn("_new", F.col("_before").isNull()
-                           | (F.col("timestamp") - F.col("_before") > gap)))
-    started = F.when(F.col("_new"), F.col("timestamp"))
+    inner_new = F.col("timestamp") - F.lag("timestamp").over(in_day) > gap
     # A range frame takes in every row with the same time, so rows tied on
     # time agree on their session whatever order a later sort gives them.
-    running = in_day.rangeBetween(Window.unboundedPreceding, 0)
-    local = flagged.withColumn("_local_start", F.max(started).over(running))
-    day_starts = flagged.groupBy("userId", "_day").agg(F.max(started).alias("_day_start"))
-    carried = day_starts.select(
-        "userId", "_day",
-        F.max("_day_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    return (local.join(carried, ["userId", "_day"])
-            .select("userId", "movieId", "timestamp",
-                    F.coalesce("_local_start", "_carry").alias("session_start")))
+    upto = in_day.rangeBetween(Window.unboundedPreceding, 0)
+    local = (rows.withColumn("_inner_new", F.coalesce(inner_new, F.lit(False)))
+             .withColumn("_inner_start", F.max(F.when(F.col("_inner_new"), F.col("timestamp"))).over(upto))
+             .withColumn("_first", F.min("timestamp").over(_whole(in_day)))
+             .withColumn("_last", F.lead("timestamp").over(in_day).isNull()))
+    by_day = Window.partitionBy("userId").orderBy("_day")
+    days = (local.where("_last")
+            .select("userId", "_day", "_first", F.col("timestamp").alias("_end"), "_inner_start")
+            .withColumn("_first_new", F.coalesce(F.col("_first") - F.lag("_end").over(by_day) > gap, F.lit(True)))
+            .withColumn("_day_last_start",
+                        F.coalesce("_inner_start", F.when(F.col("_first_new"), F.col("_first"))))
+            .withColumn("_carry", F.max("_day_last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+            .select("userId", "_day", "_first_new", "_carry"))
+    joined = local.join(days, ["userId", "_day"])
+    start = F.coalesce("_inner_start", F.when(F.col("_first_new"), F.col("_first")), "_carry")
+    return joined.select("userId", "movieId", "timestamp", start.alias("session_start"))
 
 
 def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
