@@ -197,3 +197,60 @@ s AS (SELECT *, SUM(b) OVER (PARTITION BY userId ORDER BY timestamp
 SELECT userId, MIN(timestamp) AS session_start, MAX(timestamp) AS session_end, COUNT(*) AS num_ratings,
        COUNT(DISTINCT movieId) AS num_movies FROM s GROUP BY userId, sid
 """
+
+
+def _pairs_of_sorted(ids: F.Column) -> F.Column:
+    """Every unordered pair (a < b) of a sorted array of distinct ids."""
+    return F.flatten(F.transform(
+        ids, lambda a, i: F.transform(F.slice(ids, i + 2, F.greatest(F.size(ids), F.lit(1))),
+                                      lambda b: F.struct(a.alias("movie_a"), b.alias("movie_b")))))
+
+
+def movie_copair_counts(ratings: DataFrame, k: int = 100, first_candidates: int = 256,
+                        broadcast_limit: int = 1_000_000, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The ``k`` movie pairs rated together in the most sessions (exact).
+
+    A pair's session count is at most the session count of either movie. So
+    with T the session count of the c-th most frequent movie, pairs formed
+    only among movies in at least T sessions include every pair with count
+    >= T; once at least ``k`` such pairs exist, the top ``k`` (ties included)
+    are among them. c grows fourfold until that holds, or until every movie
+    is a candidate. Each session thus contributes pairs of its candidate
+    movies only, not of all its movies.
+    """
+    spark = ratings.sparkSession
+    from ..session import work_root
+    work_root(spark)
+    rows = session_rows(ratings, gap).select("userId", "session_start", "movieId").distinct().checkpoint()
+    freq = rows.groupBy("movieId").agg(F.count("*").alias("_f")).checkpoint()
+    total_movies = freq.count()
+    c = first_candidates
+    while True:
+        threshold = (freq.orderBy(F.desc("_f"), F.asc("movieId")).limit(c).agg(F.min("_f")).first()[0]
+                     if total_movies else 0)
+        candidates = freq.where(F.col("_f") >= F.lit(threshold)).select("movieId")
+        n_candidates = candidates.count()
+        if n_candidates <= broadcast_limit:
+            candidates = F.broadcast(candidates)
+        sessions = (rows.join(candidates, "movieId", "left_semi")
+                    .groupBy("userId", "session_start").agg(F.array_sort(F.collect_list("movieId")).alias("_m")))
+        pairs = (sessions.select("userId", F.explode(_pairs_of_sorted(F.col("_m"))).alias("p"))
+                 .groupBy(F.col("p.movie_a").alias("movie_a"), F.col("p.movie_b").alias("movie_b"))
+                 .agg(F.count("*").alias("num_sessions"), F.count_distinct("userId").alias("num_users"))
+                 .where(F.col("num_sessions") >= F.lit(threshold)).checkpoint())
+        if pairs.count() >= k or n_candidates >= total_movies:
+            return pairs.orderBy(F.desc("num_sessions"), F.asc("movie_a"), F.asc("movie_b")).limit(k)
+        c *= 4
+
+
+MOVIE_COPAIR_COUNTS_SQL = """
+WITH f AS (SELECT userId, movieId, timestamp,
+                  CASE WHEN lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) IS NULL
+                         OR timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) > 1800
+                       THEN 1 ELSE 0 END AS b FROM ratings),
+s AS (SELECT DISTINCT userId, movieId, SUM(b) OVER (PARTITION BY userId ORDER BY timestamp
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
+SELECT a.movieId AS movie_a, b.movieId AS movie_b, COUNT(*) AS num_sessions, COUNT(DISTINCT a.userId) AS num_users
+FROM s a JOIN s b ON a.userId = b.userId AND a.sid = b.sid AND a.movieId < b.movieId
+GROUP BY 1, 2 ORDER BY num_sessions DESC, movie_a, movie_b LIMIT 100
+"""

@@ -302,3 +302,7 @@ def user_top_n_recommendations_job(spark, tables_dir):
 def user_taste_clusters_job(spark, tables_dir):
     work_root(spark)
     return models.taste_clusters(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def movie_copair_counts_job(spark, tables_dir):
+    return timeline.movie_copair_counts(_ratings(spark, tables_dir))

@@ -45,3 +45,19 @@ def test_sessions_split_only_on_gaps_over_30_minutes(spark):
                                "userId bigint, movieId bigint, rating double, timestamp bigint")
     got = sorted(tuple(r) for r in timeline.rating_sessions(df).collect())
     assert got == [(1, 0, 1800, 2, 2), (1, 3601, 3601, 1, 1), (1, DAY + 3601, DAY + 3601, 1, 1)]
+
+
+def test_copair_pruning_matches_full_enumeration(spark):
+    # Made-up sessions: many users binge overlapping movie sets, so the top pairs sit among
+    # frequent movies while rare movies add many low-count pairs.
+    rows = []
+    for u in range(40):
+        base = u * 10 * DAY
+        for j, m in enumerate([1, 2, 3, 4 + u % 5, 100 + u, 200 + u % 3]):
+            rows.append((u, m, 3.0, base + 60 * j))
+        rows.append((u, 1, 4.0, base + 5 * DAY))
+    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
+    full = [tuple(r) for r in timeline.movie_copair_counts(df, k=20, first_candidates=10_000).collect()]
+    pruned = [tuple(r) for r in timeline.movie_copair_counts(df, k=20, first_candidates=2).collect()]
+    assert pruned == full and len(full) == 20
+    assert full[0] == (1, 2, 40, 40)
