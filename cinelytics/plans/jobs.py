@@ -306,3 +306,7 @@ def user_taste_clusters_job(spark, tables_dir):
 
 def movie_copair_counts_job(spark, tables_dir):
     return timeline.movie_copair_counts(_ratings(spark, tables_dir))
+
+
+def similar_movies_job(spark, tables_dir):
+    return models.similar_movies(_ratings(spark, tables_dir))
