@@ -52,8 +52,17 @@ def cohort_retention(ratings: DataFrame) -> DataFrame:
                                              "active_users", "cohort_size")
 
 
-def _day(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    return df.withColumn("_day", epoch_day(ts))
+def _day(df: DataFrame, key: str, ts: str = "timestamp") -> DataFrame:
+    """Rows with their UTC ``_day``, keeping only rows with a key and a day.
+
+    The per-(key, day) rows feed both an ordered window and, through the day
+    summaries, the join back onto that window. Stating the non-null filter
+    here (the inner join on key and day would drop such rows anyway) makes
+    both branches the same plan, so adaptive execution reuses one shuffle of
+    the rows instead of writing it twice.
+    """
+    return (df.withColumn("_day", epoch_day(ts))
+            .where(F.col(key).isNotNull() & F.col("_day").isNotNull()))
 
 
 def _whole(w: Window) -> Window:
@@ -67,7 +76,7 @@ def user_rating_history(ratings: DataFrame) -> DataFrame:
     last row; the day summaries (one row per active day) carry the offset
     and the previous day's last rating into the next day.
     """
-    rows = _day(ratings.select("userId", "movieId", "rating", "timestamp"))
+    rows = _day(ratings.select("userId", "movieId", "rating", "timestamp"), "userId")
     in_day = Window.partitionBy("userId", "_day").orderBy("timestamp", "movieId", "rating")
     local = (rows.withColumn("_seq", F.row_number().over(in_day))
              .withColumn("_prev", F.lag("rating").over(in_day))
@@ -89,7 +98,7 @@ def movie_running_average(ratings: DataFrame) -> DataFrame:
     """Cumulative count and mean of each movie's ratings at each of its timestamps."""
     # One shuffle on (movie, day) serves both the per-timestamp sums and the
     # window; a hot movie is spread over its active days.
-    per_ts = (_day(ratings.select("movieId", "timestamp", "rating")).repartition("movieId", "_day")
+    per_ts = (_day(ratings.select("movieId", "timestamp", "rating"), "movieId").repartition("movieId", "_day")
               .groupBy("movieId", "_day", "timestamp")
               .agg(F.count("*").alias("_n"), F.sum("rating").alias("_s")))
     in_day = Window.partitionBy("movieId", "_day").orderBy("timestamp")
@@ -114,12 +123,16 @@ def session_rows(ratings: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
     one window pass; whether a day's first row opens a session, and which
     session is open when a day begins, come from a pass over day summaries.
     """
-    rows = _day(ratings.select("userId", "movieId", "timestamp"))
-    in_day = Window.partitionBy("userId", "_day").orderBy("timestamp")
+    rows = _day(ratings.select("userId", "movieId", "timestamp"), "userId")
+    # Ordering the row steps by movie too makes each day's last row a fixed
+    # choice on tied times, and gives the day summaries the same input
+    # columns as the rows they are joined back to, so the shuffle is reused.
+    in_day = Window.partitionBy("userId", "_day").orderBy("timestamp", "movieId")
     inner_new = F.col("timestamp") - F.lag("timestamp").over(in_day) > gap
     # A range frame takes in every row with the same time, so rows tied on
     # time agree on their session whatever order a later sort gives them.
-    upto = in_day.rangeBetween(Window.unboundedPreceding, 0)
+    upto = (Window.partitionBy("userId", "_day").orderBy("timestamp")
+            .rangeBetween(Window.unboundedPreceding, 0))
     local = (rows.withColumn("_inner_new", F.coalesce(inner_new, F.lit(False)))
              .withColumn("_inner_start", F.max(F.when(F.col("_inner_new"), F.col("timestamp"))).over(upto))
              .withColumn("_first", F.min("timestamp").over(_whole(in_day)))

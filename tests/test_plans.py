@@ -47,3 +47,13 @@ def test_results_do_not_depend_on_partitioning(tables):
         assert reports.genre_count(m.repartition(parts)).collect() == reports.genre_count(m).collect()
         assert sorted(map(tuple, timeline.user_rating_history(rr).collect())) == \
             sorted(map(tuple, timeline.user_rating_history(r).collect()))
+
+
+def test_sequence_queries_shuffle_their_rows_once(tables):
+    r = tables["ratings"]
+    for df in (timeline.user_rating_history(r), timeline.movie_running_average(r),
+               timeline.rating_sessions(r)):
+        df.collect()
+        text = plan_text(df)
+        assert "isFinalPlan=true" in text
+        assert "ReusedExchange" in text
