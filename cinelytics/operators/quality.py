@@ -16,13 +16,17 @@ class ValidationError(ValueError):
     """A batch broke a constraint; nothing of it was written."""
 
 
+def _null_flags(spec: TableSpec) -> list[tuple[str, F.Column]]:
+    """(name, condition) for a NULL in each required column and a NaN in required doubles."""
+    flags = [(c, F.col(c).isNull()) for c in spec.required]
+    flags += [(f"{f.name}_nan", F.coalesce(F.isnan(F.col(f.name)), F.lit(False))) for f in spec.schema.fields
+              if f.name in spec.required and f.dataType.simpleString() == "double"]
+    return flags
+
+
 def null_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row: the number of NULLs in each required column (and NaN ratings)."""
-    aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in spec.required]
-    nan_cols = [f.name for f in spec.schema.fields
-                if f.name in spec.required and f.dataType.simpleString() == "double"]
-    aggs += [F.count_if(F.isnan(F.col(c))).alias(f"{c}_nan") for c in nan_cols]
-    return df.agg(*aggs)
+    return df.agg(*[F.count_if(cond).alias(name) for name, cond in _null_flags(spec)])
 
 
 def duplicate_keys(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
@@ -34,11 +38,28 @@ def duplicate_keys(df: DataFrame, spec: TableSpec, stored: DataFrame | None = No
 
 
 def violations(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> dict[str, int]:
-    """Counts of every kind of violation; all zero when the batch is valid."""
-    counts = null_counts(df, spec).first().asDict()
-    result = {f"null:{k}": int(v) for k, v in counts.items()}
-    if spec.key:
-        result["duplicate_key"] = duplicate_keys(df, spec, stored).limit(1).count()
+    """Counts of every kind of violation, from one pass over the batch; all zero when valid.
+
+    For a keyed table the rows are grouped by key with their NULL flags
+    summed, so the NOT NULL counts and the number of repeated keys come from
+    the same scan and the same partially aggregated shuffle (a key repeated
+    in a large share of rows is combined before the shuffle).
+    """
+    flags = _null_flags(spec)
+    if not spec.key:
+        row = null_counts(df, spec).first().asDict()
+        return {f"null:{k}": int(v or 0) for k, v in row.items()}
+    cols = {name: f"_null_{i}" for i, (name, _) in enumerate(flags)}
+    rows = df.select(*spec.key, *[cond.cast("int").alias(cols[name]) for name, cond in flags],
+                     F.lit(1).alias("_n"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*spec.key, *[F.lit(0).alias(c) for c in cols.values()],
+                                              F.lit(1).alias("_n")))
+    per_key = rows.groupBy(*spec.key).agg(F.sum("_n").alias("_n"), *[F.sum(c).alias(c) for c in cols.values()])
+    row = per_key.agg(F.count_if(F.col("_n") > 1).alias("_dup"),
+                      *[F.sum(c).alias(c) for c in cols.values()]).first().asDict()
+    result = {f"null:{name}": int(row[c] or 0) for name, c in cols.items()}
+    result["duplicate_key"] = int(row["_dup"] or 0)
     return result
 
 

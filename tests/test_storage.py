@@ -75,3 +75,23 @@ def test_upsert_keeps_latest_then_highest(spark):
     rows = [(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 1, 2.0, 20), (2, 1, 1.0, 5)]
     df = spark.createDataFrame(rows, RATINGS.schema)
     assert sorted(map(tuple, loading.upsert_latest(df).collect())) == [(1, 1, 4.0, 20), (2, 1, 1.0, 5)]
+
+
+def test_violations_count_nulls_and_repeated_keys_in_one_pass(spark):
+    from cinelytics.operators import quality
+    batch = spark.createDataFrame(
+        [(1, "A (1999)", "Drama"), (1, None, "Comedy"), (2, "B", None), (None, "C", "Crime"),
+         (None, "D", "War"), (3, "E", "")], MOVIES.schema)
+    stored = spark.createDataFrame([(3, "E", ""), (4, "F", "Horror")], MOVIES.schema)
+    got = quality.violations(batch, MOVIES)
+    # Keys 1 and NULL repeat; key 3 repeats only against the stored rows.
+    assert got == {"null:movieId": 2, "null:title": 1, "null:genres": 1, "duplicate_key": 2}
+    assert quality.violations(batch, MOVIES, stored)["duplicate_key"] == 3
+    assert quality.violations(batch, MOVIES, stored)["null:title"] == 1
+    assert quality.duplicate_keys(batch, MOVIES, stored).count() == 3
+    ratings = spark.createDataFrame([(1, 2, float("nan"), 3), (1, 2, None, 4), (5, 6, 3.5, None)],
+                                    RATINGS.schema)
+    assert quality.violations(ratings, RATINGS) == {
+        "null:userId": 0, "null:movieId": 0, "null:rating": 1, "null:timestamp": 1, "null:rating_nan": 1}
+    assert quality.violations(spark.createDataFrame([], MOVIES.schema), MOVIES) == {
+        "null:movieId": 0, "null:title": 0, "null:genres": 0, "duplicate_key": 0}
