@@ -212,13 +212,6 @@ SELECT userId, MIN(timestamp) AS session_start, MAX(timestamp) AS session_end, C
 """
 
 
-def _pairs_of_sorted(ids: F.Column) -> F.Column:
-    """Every unordered pair (a < b) of a sorted array of distinct ids."""
-    return F.flatten(F.transform(
-        ids, lambda a, i: F.transform(F.slice(ids, i + 2, F.greatest(F.size(ids), F.lit(1))),
-                                      lambda b: F.struct(a.alias("movie_a"), b.alias("movie_b")))))
-
-
 def movie_copair_counts(ratings: DataFrame, k: int = 100, first_candidates: int = 256,
                         broadcast_limit: int = 1_000_000, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     """The ``k`` movie pairs rated together in the most sessions (exact).
@@ -245,10 +238,13 @@ def movie_copair_counts(ratings: DataFrame, k: int = 100, first_candidates: int
         n_candidates = candidates.count()
         if n_candidates <= broadcast_limit:
             candidates = F.broadcast(candidates)
-        sessions = (rows.join(candidates, "movieId", "left_semi")
-                    .groupBy("userId", "session_start").agg(F.array_sort(F.collect_list("movieId")).alias("_m")))
-        pairs = (sessions.select("userId", F.explode(_pairs_of_sorted(F.col("_m"))).alias("p"))
-                 .groupBy(F.col("p.movie_a").alias("movie_a"), F.col("p.movie_b").alias("movie_b"))
+        kept = rows.join(candidates, "movieId", "left_semi")
+        # Pairs come from a join on the session, not from a per-session list,
+        # so adaptive execution can split one very long session over tasks.
+        a = kept.select("userId", "session_start", F.col("movieId").alias("movie_a"))
+        b = kept.select("userId", "session_start", F.col("movieId").alias("movie_b"))
+        pairs = (a.join(b, ["userId", "session_start"]).where(F.col("movie_a") < F.col("movie_b"))
+                 .groupBy("movie_a", "movie_b")
                  .agg(F.count("*").alias("num_sessions"), F.count_distinct("userId").alias("num_users"))
                  .where(F.col("num_sessions") >= F.lit(threshold)).checkpoint())
         if pairs.count() >= k or n_candidates >= total_movies:
