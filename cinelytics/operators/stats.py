@@ -91,8 +91,16 @@ def movie_tag_summary(movies: DataFrame, tags: DataFrame, ratings: DataFrame) ->
 
 
 def ratings_quality_summary(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
-    """One row of counts; each count is its own aggregate, joined as scalars."""
-    distinct_rows = ratings.distinct().agg(F.count("*")).scalar()
+    """One row of counts; each count is its own aggregate, joined as scalars.
+
+    Row totals, distinct rows and out-of-range rows come from one grouping on
+    all four columns, which hashes even a hot user's or movie's rows apart.
+    """
+    per_row = ratings.groupBy(*ratings.columns).agg(F.count("*").alias("_c"))
+    base = per_row.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("total_rows"),
+                       F.count("*").alias("_distinct_rows"),
+                       F.coalesce(F.sum(F.when(~is_half_star("rating"), F.col("_c"))), F.lit(0))
+                       .alias("out_of_range_rows"))
     repeated_pairs = (ratings.groupBy("userId", "movieId").agg(F.count("*").alias("n"))
                       .agg(F.count_if(F.col("n") > 1))).scalar()
     per_movie = ratings.groupBy("movieId").agg(F.count("*").alias("n"))
@@ -101,10 +109,8 @@ def ratings_quality_summary(ratings: DataFrame, movies: DataFrame, users: DataFr
     per_user = ratings.groupBy("userId").agg(F.count("*").alias("n"))
     unprofiled_rows = (per_user.join(users.select("userId"), "userId", "left_anti")
                        .agg(F.coalesce(F.sum("n"), F.lit(0)))).scalar()
-    base = ratings.agg(F.count("*").alias("total_rows"),
-                       F.count_if(~is_half_star("rating")).alias("out_of_range_rows"))
     return base.select(
-        "total_rows", (F.col("total_rows") - distinct_rows).alias("duplicate_rows"),
+        "total_rows", (F.col("total_rows") - F.col("_distinct_rows")).alias("duplicate_rows"),
         repeated_pairs.alias("repeated_pairs"), orphan_rows.cast("bigint").alias("orphan_rows"),
         unprofiled_rows.cast("bigint").alias("unprofiled_rows"), "out_of_range_rows")
 
