@@ -115,9 +115,9 @@ def top_k_inner_product(queries: DataFrame, vectors: DataFrame, k: int, shard_ro
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // query_block))
     search = _search_shard(k)
-    dealt = vectors.select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
+    dealt = vectors.select("vec_id", F.col("vector").alias("vector"), F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
     every_block = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = queries.select("query_id", "vector", F.pmod(F.xxhash64("query_id"), F.lit(shards)).alias("home"),
+    asked = queries.select("query_id", F.col("vector").alias("vector"), F.pmod(F.xxhash64("query_id"), F.lit(shards)).alias("home"),
                            F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"))
 
     def searched(asked: DataFrame) -> DataFrame:

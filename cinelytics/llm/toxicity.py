@@ -182,14 +182,17 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         machine = _support_vectors(x, y, np.where(y > 0, len(y) / len(x_bad), len(y) / len(x_good)) / 2)
         weights[list(column)] = basis @ machine[:-1]
         _, at = worst_passages(good, weights)
-        worst = [t[i:i + PASSAGE_CHARS + 7] for t, i in zip(good, at) if t]
+        worst = [f" {t} "[i:i + PASSAGE_CHARS + 7] for t, i in zip(good, at) if t]
         x_good = np.concatenate([x_good, _features(worst, lookup, basis)])
     slope, middle = _logistic(worst_passages(texts, weights)[0], np.array(toxic))
     return ToxicityModel(weights, slope, middle)
 
 
 def worst_passages(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The largest sum of subsequence weights in any passage of each text, and where it starts; 0 for no text."""
+    """The largest sum of subsequence weights in any passage of each text, and where it starts; 0 for no text.
+
+    Texts are read with a space at either end, and positions count from the first one.
+    """
     worst, start = np.zeros(len(texts)), np.zeros(len(texts), dtype=np.int64)
     tables = {d: weights * np.float32(DECAY**d) for d in range(4)}
     steps = [tables[sum(skips)] for skips in SKIPS]
@@ -209,9 +212,10 @@ def worst_passages(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, n
                 evidence[1:] += table[numbers]
             total = np.cumsum(evidence)
             sums = total[PASSAGE_CHARS:] - total[:-PASSAGE_CHARS]
-            worst[held] = np.maximum.reduceat(sums, first)
-            for i, a, b in zip(held, first, [*first[1:], len(sums)]):
-                start[i] = max(0, np.argmax(sums[a:b]) - 1)
+            for i, a in zip(held, first):
+                own = sums[a:a + len(texts[i]) + 1]
+                start[i] = np.argmax(own)
+                worst[i] = own[start[i]]
             held, size = [], 0
     return worst, start
 
