@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and ASCII digits only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # An optional sign, digits, an optional fraction and an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # Infinity spelled inf or infinity in any case, with an optional sign.
-INFINITY_PATTERN = r"^[+-]?([iI][nN][fF]([iI][nN][iI][tT][yY])?)$"
+INFINITY_PATTERN = r"^[+-]?([iI][nN][fF]([iI][nN][iI][tT][yY])?)\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,17 +33,7 @@ def strict_long(c: str | Column) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def is_valid_long(c: str | Column) -> Column:
-    """True when the text is present and a valid 64-bit integer."""
-    return F.coalesce(strict_long(c).isNotNull(), F.lit(False))
-
-
 def strict_double(c: str | Column) -> Column:
     """Double from decimal or infinity text, or NULL when absent or invalid (NaN too)."""
     t = space_trimmed(c)
     return F.when(t.rlike(DECIMAL_PATTERN) | t.rlike(INFINITY_PATTERN), t.try_cast("double"))
-
-
-def is_valid_double(c: str | Column) -> Column:
-    """True when the text is present and a valid decimal number or infinity."""
-    return F.coalesce(strict_double(c).isNotNull(), F.lit(False))

@@ -19,7 +19,7 @@ WHITE_SPACE_RUN = r"[ \t\n\x0B\f\r]+"
 TITLE_WORD = r"[\p{L}\p{Nd}]+"
 
 # A release year written as '(YYYY)' at the very end of a title.
-RELEASE_YEAR = r"\(([0-9]{4})\)$"
+RELEASE_YEAR = r"\(([0-9]{4})\)\z"
 
 
 def _col(c: str | Column) -> Column:

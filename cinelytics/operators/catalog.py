@@ -9,7 +9,7 @@ from ..functions.text import clean_tag, normalized_title, release_year, title_wo
 from .ranking import top_k_per_group
 
 # An external id is good when it is made only of ASCII digits.
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"
 
 
 def cleaned_tags(tags: DataFrame) -> DataFrame:
@@ -26,8 +26,7 @@ def tag_counts_normalized(tags: DataFrame) -> DataFrame:
 
 def top_tags_per_movie(tags: DataFrame, k: int = 3) -> DataFrame:
     per = cleaned_tags(tags).groupBy("movieId", "tag").agg(F.count("*").alias("num_rows"))
-    ranked = top_k_per_group(per, ["movieId"], [F.desc("num_rows"), F.asc("tag")], k, "tag_rank",
-                             salt_cols=["tag"])
+    ranked = top_k_per_group(per, ["movieId"], [F.desc("num_rows"), F.asc("tag")], k, "tag_rank")
     return ranked.select("movieId", F.col("tag_rank").cast("int"), "tag", "num_rows")
 
 

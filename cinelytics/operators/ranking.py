@@ -5,27 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sub-groups a large group is split into before its final ranking.
-DEFAULT_SALT_BUCKETS = 64
-
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
-                    rank_col: str = "rank", salt_cols: list[str] | None = None,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                    rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group under a total ``order``.
 
-    The order must break every tie (end it with a unique column). A group is
-    first ranked in ``salt_buckets`` hashed slices, each keeping its own top k,
-    so even a group holding most of the rows is ranked by many tasks; the final
-    ranking sees at most ``salt_buckets * k`` rows per group.
+    The order must break every tie (end it with a unique column). Spark limits each
+    group to its first ``k`` rows in every task before the shuffle, so a group holding
+    most of the rows sends only ``k`` per task to its final ranking.
     """
-    salt_cols = salt_cols or [c for c in df.columns if c not in group_cols]
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
-    local = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    partial = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return (partial.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
-            .drop("_salt", "_r"))
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
 
 
 def global_row_number(df: DataFrame, order: list[Column], col: str = "row_number",
