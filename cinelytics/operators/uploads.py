@@ -37,14 +37,19 @@ def rating_upload_verdicts(uploads: DataFrame) -> DataFrame:
 
 def accepted_rating_rows(uploads: DataFrame, keep_received_at: bool = False) -> DataFrame:
     """Rows of accepted uploads with their cast values (repeats of earlier uploads kept)."""
+    return accepted_rows(rating_upload_verdicts(uploads), keep_received_at)
+
+
+def accepted_rows(checked: DataFrame, keep_received_at: bool = False) -> DataFrame:
+    """The accepted rows of ``rating_upload_verdicts``, with their cast values."""
     extra = ["received_at"] if keep_received_at else []
-    return (rating_upload_verdicts(uploads).where("upload_ok")
+    return (checked.where("upload_ok")
             .select("upload_id", "line_no", *[F.col(f"c_{f}").alias(f) for f in RATING_FIELDS], *extra))
 
 
-def rejected_rating_rows(uploads: DataFrame) -> DataFrame:
-    """Raw rows of rejected uploads with per-row validity, for the quarantine."""
-    return (rating_upload_verdicts(uploads).where(~F.col("upload_ok"))
+def rejected_rows(checked: DataFrame) -> DataFrame:
+    """The raw rejected rows of ``rating_upload_verdicts`` with per-row validity, for the quarantine."""
+    return (checked.where(~F.col("upload_ok"))
             .select("upload_id", "line_no", "received_at", *RATING_FIELDS, "row_ok"))
 
 

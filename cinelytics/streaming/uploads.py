@@ -2,21 +2,22 @@
 
 Upload files land in a folder; the file source takes them in arrival
 (modification-time) order. Each micro-batch holds whole uploads, so the
-accept-or-reject verdict of an upload is computed inside the batch. Outputs are
-written per batch id and replace any earlier attempt of the same batch, and the
-query checkpoint records which batches are done: a stopped query restarts from
-its checkpoint and applies every upload exactly once.
+accept-or-reject verdict of an upload is computed inside the batch. Each batch is
+written aside and then published once, by renaming its folder; a batch that runs
+again after a stop finds it there and changes nothing, so streams that follow the
+published files see every upload exactly once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ..functions.time import SECONDS_PER_DAY, epoch_day
-from ..operators.uploads import accepted_rating_rows, rejected_rating_rows
+from ..operators.uploads import accepted_rating_rows, accepted_rows, rating_upload_verdicts, rejected_rows
 from ..schemas import RATING_UPLOADS
 
 WATERMARK_DELAY_SECONDS = 7 * SECONDS_PER_DAY
@@ -35,8 +36,21 @@ def _batch_dir(root: str, batch_id: int) -> str:
 
 def land_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Write one micro-batch: accepted rows to ``accepted``, rejected uploads to ``quarantine``."""
-    accepted_rating_rows(batch).write.mode("overwrite").parquet(_batch_dir(f"{store}/accepted", batch_id))
-    rejected_rating_rows(batch).write.mode("overwrite").parquet(_batch_dir(f"{store}/quarantine", batch_id))
+    checked = rating_upload_verdicts(batch)
+    publish_once(rejected_rows(checked), f"{store}/quarantine", batch_id)
+    publish_once(accepted_rows(checked), f"{store}/accepted", batch_id)
+
+
+def publish_once(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write ``df`` as the batch's folder below ``root``, unless the batch is there already."""
+    jvm = df.sparkSession.sparkContext._jvm
+    final, aside = (jvm.org.apache.hadoop.fs.Path(p) for p in (_batch_dir(root, batch_id), f"{root}/_{uuid.uuid4().hex}"))
+    fs = final.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(final):
+        return
+    df.write.parquet(aside.toString())
+    if not fs.rename(aside, final):
+        raise OSError(f"could not publish {final.toString()}")
 
 
 def start_upload_landing(spark: SparkSession, incoming_dir: str, store: str, checkpoint: str,
@@ -95,7 +109,7 @@ def daily_counts_step(accepted: DataFrame, prior_counts: DataFrame, prior_max: i
         seen = seen.withColumn("_seen", F.greatest(F.coalesce("_seen", F.lit(prior_max)), F.lit(prior_max)))
     day = epoch_day("timestamp")
     day_end = (day + 1) * SECONDS_PER_DAY
-    kept = (accepted.join(F.broadcast(seen), "upload_id")
+    kept = (accepted.join(seen, "upload_id")
             .where(F.col("_seen").isNull() | (day_end > F.col("_seen") - delay)))
     fresh = kept.groupBy(day.alias("_day")).agg(F.count("*").alias("num_ratings"))
     counts = (prior_counts.unionByName(fresh).groupBy("_day")
@@ -106,20 +120,17 @@ def daily_counts_step(accepted: DataFrame, prior_counts: DataFrame, prior_max: i
     return counts, new_max
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def daily_counts_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
-    """foreachBatch body: read the state of the previous batch, write the state of this one."""
+    """foreachBatch body: read the state of the previous batch, write the state of this one.
+
+    Missing state of an earlier batch is an error: counts would silently start anew.
+    """
     spark = batch.sparkSession
-    prev = _read_or_none(spark, _batch_dir(f"{state_dir}/counts", batch_id - 1)) if batch_id > 0 else None
-    prev_max_df = _read_or_none(spark, _batch_dir(f"{state_dir}/max", batch_id - 1)) if batch_id > 0 else None
-    prior_counts = prev if prev is not None else spark.createDataFrame([], "_day bigint, num_ratings bigint")
-    prior_max = prev_max_df.first()["_m"] if prev_max_df is not None else None
+    if batch_id:
+        prior_counts = spark.read.parquet(_batch_dir(f"{state_dir}/counts", batch_id - 1))
+        prior_max = spark.read.parquet(_batch_dir(f"{state_dir}/max", batch_id - 1)).first()["_m"]
+    else:
+        prior_counts, prior_max = spark.createDataFrame([], "_day bigint, num_ratings bigint"), None
     accepted = accepted_rating_rows(batch)
     counts, new_max = daily_counts_step(accepted, prior_counts, prior_max)
     counts.write.mode("overwrite").parquet(_batch_dir(f"{state_dir}/counts", batch_id))

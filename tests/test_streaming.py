@@ -76,3 +76,17 @@ def test_landing_resumes_without_repeats(spark, scratch):
     stream.start_movie_averages(spark, f"{scratch}/store", averages_out, f"{scratch}/ck2").awaitTermination()
     avg = {r.movieId: (r.num_ratings, r.avg_rating) for r in spark.read.parquet(averages_out).collect()}
     assert avg == {10: (2, 4.0), 11: (1, 3.0), 12: (2, 3.0), 13: (1, 2.0)}
+
+
+def test_replayed_batch_changes_no_published_file(spark, scratch):
+    rows = [(1, 2, "1", "10", "4.0", "5", None)]
+    batch = spark.createDataFrame(rows, RATING_UPLOADS.schema)
+    stream.land_batch(batch, 0, f"{scratch}/store")
+    before = spark.read.parquet(f"{scratch}/store/accepted").inputFiles()
+    stream.land_batch(batch, 0, f"{scratch}/store")
+    assert spark.read.parquet(f"{scratch}/store/accepted").inputFiles() == before
+
+
+def test_missing_state_of_an_earlier_batch_is_an_error(spark, scratch):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        stream.daily_counts_batch(spark.createDataFrame([], RATING_UPLOADS.schema), 3, f"{scratch}/state")
