@@ -41,10 +41,6 @@ def movies_under_25_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    _t(spark, tables_dir, "users"))
 
 
-def derive_users_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.derive_users(_t(spark, tables_dir, "ratings"))
-
-
 def _ratings(spark, d):
     return _t(spark, d, "ratings")
 

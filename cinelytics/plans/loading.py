@@ -7,13 +7,15 @@ root, so a rejected batch never touches a stored table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_year
 from ..operators import quality, reports, uploads, users
 from ..schemas import LINKS, MOVIES, RATINGS, TAGS, USERS, TableSpec
-from ..session import new_run_dir
+from ..session import new_run_dir, work_root
 from ..sources import csv
 from ..sources.tables import (append_table, create_empty, read_stored, read_table, replace_table,
                               stored_path)
@@ -26,21 +28,21 @@ REPORTS = ("movies_avg_rating", "most_active_users", "genre_count", "most_common
 # --- CSV round trips ---------------------------------------------------------
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, spec: TableSpec, folder: str,
-                   multiline: bool = True, num_files: int | None = None) -> DataFrame:
+                   multiline: bool = True) -> DataFrame:
     """Write ``df`` as CSV in the project dialect and read it back with ``spec``'s schema.
 
     The read is validated: a present field that does not cast fails the job.
     """
-    csv.write_csv(df.select(*spec.columns), folder, num_files=num_files)
+    csv.write_csv(df.select(*spec.columns), folder)
     flagged = csv.read_csv(spark, folder, spec, multiline=multiline, flag="_cast_error")
     quality.validate_cast(flagged, spec)
     return flagged.drop("_cast_error")
 
 
-def _read_csv_table(spark, tables_dir, spec: TableSpec, multiline=True, num_files=None):
+def _read_csv_table(spark, tables_dir, spec: TableSpec, multiline=True):
     run = new_run_dir(spark, f"{spec.name}_csv")
     return csv_round_trip(spark, read_table(spark, tables_dir, spec.name), spec, f"{run}/{spec.name}.csv",
-                          multiline=multiline, num_files=num_files)
+                          multiline=multiline)
 
 
 def movies_csv_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def links_csv_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_csv_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     # All-numeric, so files stay splittable: no multi-line records.
-    return _read_csv_table(spark, tables_dir, RATINGS, multiline=False, num_files=8)
+    return _read_csv_table(spark, tables_dir, RATINGS, multiline=False)
 
 
 # --- stored tables -------------------------------------------------------------
@@ -122,12 +124,13 @@ def load_and_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     inputs = {s.name: read_table(spark, tables_dir, s.name) for s in STORED_SPECS}
     load_tables(spark, inputs, store)
     write_users(spark, read_stored(spark, store, RATINGS), store)
+    return spark.createDataFrame(run_reports(spark, store), "report string, row_count bigint")
+
+
+def run_reports(spark: SparkSession, store: str) -> list[tuple[str, int]]:
+    """Run the five saved reports over the stored tables, print previews, and return (name, rows) of each."""
     register_stored(spark, store, (*STORED_SPECS, USERS))
-    rows = []
-    for name in REPORTS:
-        total = show_preview(run_named(spark, saved_reports_path(), name), description=name)
-        rows.append((name, total))
-    return spark.createDataFrame(rows, "report string, row_count bigint")
+    return [(name, show_preview(run_named(spark, saved_reports_path(), name), title=name)) for name in REPORTS]
 
 
 def named_query_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,17 +145,55 @@ def result_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return preview(reports.genre_count(read_table(spark, tables_dir, "movies")), 5)
 
 
+# --- a folder of CSV files ------------------------------------------------------
+
+def load_csv_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Load ``movies.csv``, ``ratings.csv``, ``links.csv`` and ``tags.csv`` of a folder, derive users, run the reports.
+
+    Each may be one file or a folder of files, whose columns are matched by each file's own
+    header. A missing table, a malformed number, an absent required value or a repeated key
+    fails the load before any stored table changes; a rerun replaces them. Returns a profile
+    of every stored column.
+    """
+    inputs = {}
+    for spec in STORED_SPECS:
+        flagged = csv.read_csv(spark, f"{folder}/{spec.name}.csv", spec, multiline=spec is not RATINGS, flag="_cast_error")
+        quality.validate_cast(flagged, spec)
+        inputs[spec.name] = flagged.drop("_cast_error")
+    load_tables(spark, inputs, store)
+    write_users(spark, read_stored(spark, store, RATINGS), store)
+    run_reports(spark, store)
+    return column_profile(spark, store)
+
+
+def column_profile(spark: SparkSession, store: str, specs=STORED_SPECS) -> DataFrame:
+    """Per stored column: rows, NULLs, empty texts and distinct values."""
+    cells = None
+    for spec in specs:
+        named = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                                    for c in spec.columns])).alias("cell")
+        table = read_stored(spark, store, spec).select(F.lit(spec.name).alias("table_name"), named)
+        cells = table if cells is None else cells.unionByName(table)
+    values = cells.groupBy("table_name", "cell.column_name", "cell.value").agg(F.count("*").alias("n"))
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("num_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("num_nulls"),
+        F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).alias("num_empty"),
+        F.count("value").alias("num_distinct"))
+
+
 # --- incoming uploads ----------------------------------------------------------
 
 def load_rating_uploads(spark: SparkSession, raw: DataFrame, store: str) -> DataFrame:
     """Append the rows of accepted uploads to the stored ratings; quarantine the rest.
 
-    Accepted rows land first in ``accepted_uploads`` (with upload and line),
-    then the stored ratings table gets their four columns.
+    Each load lands its accepted rows (with upload and line) in a folder of its own below
+    ``accepted_uploads``, and the stored ratings get exactly those. Returns them.
     """
-    landing = f"{store}/accepted_uploads"
-    uploads.accepted_rating_rows(raw).write.mode("append").parquet(landing)
-    uploads.rejected_rating_rows(raw).write.mode("append").parquet(f"{store}/quarantine/rating_uploads")
+    work_root(spark)
+    checked = uploads.rating_upload_verdicts(raw).checkpoint()
+    landing = f"{store}/accepted_uploads/load={uuid.uuid4().hex}"
+    uploads.accepted_rows(checked).write.parquet(landing)
+    uploads.rejected_rows(checked).write.mode("append").parquet(f"{store}/quarantine/rating_uploads")
     accepted = spark.read.parquet(landing)
     append_table(accepted, store, RATINGS)
     return accepted
@@ -169,11 +210,12 @@ def load_movie_uploads(spark: SparkSession, raw: DataFrame, movies: DataFrame, s
     rows = uploads.movie_upload_rows(raw, movies).checkpoint()
     status = uploads.movie_upload_status(rows)
     accepted = uploads.accepted_movie_rows(rows, status)
-    accepted.write.mode("append").parquet(f"{store}/accepted_movie_uploads")
+    landing = f"{store}/accepted_movie_uploads/load={uuid.uuid4().hex}"
+    accepted.write.parquet(landing)
     (rows.join(status.where(~F.col("accepted")), "upload_id", "left_semi")
      .select("upload_id", "line_no", "received_at", "movieId", "title", "genres")
      .write.mode("append").parquet(f"{store}/quarantine/movie_uploads"))
-    landed = spark.read.parquet(f"{store}/accepted_movie_uploads")
+    landed = spark.read.parquet(landing)
     append_table(landed, store, MOVIES)
     return landed
 
@@ -205,8 +247,11 @@ def upsert_latest_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def export_ratings_by_year(ratings: DataFrame, folder: str) -> str:
-    """Write ratings into one folder per UTC calendar year (``year=YYYY``)."""
-    (ratings.withColumn("year", utc_year("timestamp")).write.mode("overwrite")
+    """Write ratings into one folder per UTC calendar year (``year=YYYY``).
+
+    Rows are first gathered by year, in parts of even size, so a year has few files.
+    """
+    (ratings.withColumn("year", utc_year("timestamp")).hint("rebalance", "year").write.mode("overwrite")
      .partitionBy("year").parquet(folder))
     return folder
 

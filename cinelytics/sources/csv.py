@@ -8,6 +8,9 @@ header name, not by position.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,34 +32,47 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, num_files: int | None = None) -> str:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write a DataFrame as CSV files in the project's dialect."""
-    if num_files:
-        df = df.repartition(num_files)
-    (df.write.mode("overwrite").options(**_DIALECT)
+    (df.write.mode(mode).options(**_DIALECT)
        .option("nullValue", "").option("emptyValue", '""').csv(path))
     return path
 
 
-def header_columns(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line (Spark reads only the first line)."""
-    return spark.read.options(**_DIALECT).option("inferSchema", "false").csv(path).columns
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """{first line: files that start with it}; only one line per file reaches the driver."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value",
+                                         F.col("_metadata.file_block_start").alias("start"),
+                                         F.monotonically_increasing_id().alias("at"))
+    first = lines.where("start = 0 and value <> ''").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    found: dict[str, list[str]] = {}
+    for row in first.orderBy("file").collect():
+        found.setdefault(row["header"], []).append(unquote(row["file"]))
+    return found
 
 
 def read_csv_text(spark: SparkSession, path: str, spec: TableSpec, multiline: bool = True) -> DataFrame:
-    """Raw fields as text, columns of ``spec`` picked by header name.
+    """Raw fields as text, columns of ``spec`` picked by each file's own header.
 
     ``multiline`` allows quoted line breaks; it stops a file from being split
     between tasks, so leave it off for large all-numeric files.
     """
-    names = header_columns(spark, path)
+    tables = [_read_alike(spark, files, spec, multiline) for files in files_by_header(spark, path).values()]
+    if not tables:
+        raise ValueError(f"{spec.name}: no CSV file in {path} has a header")
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _read_alike(spark: SparkSession, files: list[str], spec: TableSpec, multiline: bool) -> DataFrame:
+    """Files that share one header, read with it."""
+    names = spark.read.options(**_DIALECT).csv(files[0]).columns
     missing = [c for c in spec.required if c not in names]
     if missing:
-        raise ValueError(f"{spec.name}: CSV header lacks required columns {missing}")
+        raise ValueError(f"{spec.name}: {files[0]} lacks required columns {missing}")
     text_schema = ", ".join(f"`{n}` string" for n in names)
     raw = (spark.read.options(**_DIALECT).option("nullValue", _NULL_MARK)
            .option("multiLine", str(multiline).lower()).option("mode", "PERMISSIVE")
-           .schema(text_schema).csv(path))
+           .schema(text_schema).csv(files))
     return raw.select(*[(F.col(f"`{c}`") if c in names else F.lit(None).cast("string")).alias(c)
                         for c in spec.columns])
 

@@ -95,3 +95,42 @@ def test_violations_count_nulls_and_repeated_keys_in_one_pass(spark):
         "null:userId": 0, "null:movieId": 0, "null:rating": 1, "null:timestamp": 1, "null:rating_nan": 1}
     assert quality.violations(spark.createDataFrame([], MOVIES.schema), MOVIES) == {
         "null:movieId": 0, "null:title": 0, "null:genres": 0, "duplicate_key": 0}
+
+
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "movies file.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("movieId,title,genres\n1,A,x\n")
+    (folder / "b.csv").write_text("extra,genres,movieId,title\n9,y,2,B\n")
+    from cinelytics.sources.csv import read_csv
+    assert bag(read_csv(spark, str(folder), MOVIES)) == [(1, "A", "x"), (2, "B", "y")]
+
+
+def test_second_upload_load_appends_only_its_own_rows(spark, scratch):
+    from cinelytics.schemas import MOVIE_UPLOADS, RATING_UPLOADS
+    from cinelytics.sources.tables import create_empty, replace_table
+    create_empty(spark, scratch, RATINGS)
+    for upload in (1, 2):
+        rows = [(upload, 2, "1", "2", "3.5", "4", None), (upload + 10, 2, "1\n", "2", "3.5", "4", None)]
+        loading.load_rating_uploads(spark, spark.createDataFrame(rows, RATING_UPLOADS.schema), scratch)
+    assert bag(read_stored(spark, scratch, RATINGS)) == [(1, 2, 3.5, 4)] * 2
+    replace_table(spark.createDataFrame([(1, "A", "x")], MOVIES.schema), scratch, MOVIES)
+    for upload in (1, 2):
+        made_up = {"upload_id": upload, "line_no": 2, "movieId": str(upload + 1), "title": "T", "genres": "g"}
+        raw = spark.createDataFrame([tuple(made_up.get(c) for c in MOVIE_UPLOADS.columns)], MOVIE_UPLOADS.schema)
+        loading.load_movie_uploads(spark, raw, read_stored(spark, scratch, MOVIES), scratch)
+    assert bag(read_stored(spark, scratch, MOVIES)) == [(1, "A", "x"), (2, "T", "g"), (3, "T", "g")]
+
+
+def test_csv_folder_load_fails_before_any_table_changes(spark, small_dir, scratch):
+    from cinelytics.sources.csv import write_csv
+    for spec in loading.STORED_SPECS:
+        write_csv(read_table(spark, small_dir, spec.name).limit(30), f"{scratch}/in/{spec.name}.csv")
+    profile = {(r.table_name, r.column_name): r.num_rows for r in
+               loading.load_csv_folder(spark, f"{scratch}/in", f"{scratch}/store").collect()}
+    assert len(profile) == 14 and set(profile.values()) == {30}
+    write_csv(read_table(spark, small_dir, "movies").limit(1), f"{scratch}/in/movies.csv", mode="append")
+    write_csv(read_table(spark, small_dir, "tags").limit(1), f"{scratch}/in/tags.csv")
+    with pytest.raises(ValidationError):
+        loading.load_csv_folder(spark, f"{scratch}/in", f"{scratch}/store")
+    assert read_stored(spark, f"{scratch}/store", TAGS).count() == 30
