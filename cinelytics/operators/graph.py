@@ -1,9 +1,7 @@
 """Graph analytics on the bipartite user-movie rating graph.
 
 Both algorithms iterate DataFrame joins of the edge list with a per-node
-table. Each iteration is a shuffle on the node key with map-side combining of
-the messages; a movie with a large share of edges is split by adaptive
-execution's skew handling. Lineage is cut with reliable checkpoints in the
+table. Lineage is cut with reliable checkpoints in the
 session's checkpoint directory, so a lost executor never replays the loop.
 """
 
@@ -13,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import work_root
+from .components import component_roots
 
 DAMPING = 0.85
 
@@ -37,8 +36,8 @@ def pagerank(ratings: DataFrame, damping: float = DAMPING, tol: float = 1e-8,
 
     rank(v) = (1-d)/N + d * sum over neighbours w of rank(w)/degree(w). Every
     node has an edge, so no mass dangles and ranks sum to 1. Links carry the
-    weight 1/degree(source) and are hash-partitioned by source once; each
-    iteration is then one join with the rank table and one aggregation by
+    weight 1/degree(source); each iteration is one join with the rank table,
+    which adaptive execution splits for a hot node, and one aggregation by
     destination. The start is the degree-proportional walk distribution mixed
     with the teleport, close to the answer on undirected graphs. Every
     ``check_every`` iterations the largest relative change is measured and the
@@ -50,15 +49,13 @@ def pagerank(ratings: DataFrame, damping: float = DAMPING, tol: float = 1e-8,
     degree = links.groupBy("st", "s").agg(F.count("*").alias("deg")).checkpoint()
     n = degree.count()
     total = degree.agg(F.sum("deg")).first()[0]
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weighted = (links.join(degree, ["st", "s"]).select("st", "s", "dt", "d", (1.0 / F.col("deg")).alias("w"))
-                .repartition(parts, "st", "s").checkpoint())
+    weighted = (links.join(degree, ["st", "s"]).select("st", "s", "dt", "d", (1.0 / F.col("deg")).alias("w")).checkpoint())
     teleport = (1.0 - damping) / n
     rank = degree.select(F.col("st").alias("t"), F.col("s").alias("id"),
                          (F.lit(teleport) + F.lit(damping) * F.col("deg") / F.lit(total)).alias("rank")).checkpoint()
 
     def step(current: DataFrame) -> DataFrame:
-        sums = (weighted.join(current, (F.col("st") == F.col("t")) & (F.col("s") == F.col("id")))
+        sums = (weighted.join(current.hint("rebalance"), (F.col("st") == F.col("t")) & (F.col("s") == F.col("id")))
                 .groupBy("dt", "d").agg(F.sum(F.col("rank") * F.col("w")).alias("x")))
         return sums.select(F.col("dt").alias("t"), F.col("d").alias("id"),
                            (F.lit(teleport) + F.lit(damping) * F.col("x")).alias("rank"))
@@ -73,35 +70,27 @@ def pagerank(ratings: DataFrame, damping: float = DAMPING, tol: float = 1e-8,
                   .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_iter} iterations")
     return rank.select(F.when(F.col("t") == 0, F.lit("user")).otherwise(F.lit("movie")).alias("node_type"),
                        F.col("id").alias("node_id"), "rank")
 
 
-def connected_components(ratings: DataFrame, max_iter: int = 10_000) -> DataFrame:
+def connected_components(ratings: DataFrame) -> DataFrame:
     """Components labelled by their smallest movieId, with their sizes.
 
-    Min-label propagation alternates sides: each user takes the smallest
-    label of its movies, each movie the smallest label of its users. Labels
-    only decrease, and the loop ends when no movie label changes.
+    Each user links the movies they rated to the smallest of them; the components
+    of these links are those of the whole graph.
     """
-    spark = ratings.sparkSession
-    work_root(spark)
+    work_root(ratings.sparkSession)
     edges = rating_edges(ratings).checkpoint()
-    m_label = edges.select("movieId").distinct().select("movieId", F.col("movieId").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        u_label = edges.join(m_label, "movieId").groupBy("userId").agg(F.min("label").alias("label"))
-        proposed = edges.join(u_label, "userId").groupBy("movieId").agg(F.min("label").alias("new"))
-        joined = m_label.join(proposed, "movieId").select(
-            "movieId", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("moved")).checkpoint()
-        moved = joined.where("moved").limit(1).count()
-        m_label = joined.drop("moved")
-        if moved == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    u_label = edges.join(m_label, "movieId").groupBy("userId").agg(F.min("label").alias("label"))
-    nodes = (u_label.select(F.lit("user").alias("node_type"), F.col("userId").alias("node_id"), "label")
-             .unionByName(m_label.select(F.lit("movie").alias("node_type"), F.col("movieId").alias("node_id"), "label")))
-    sizes = nodes.groupBy("label").agg(F.count("*").alias("component_size"))
+    users = edges.groupBy("userId").agg(F.min("movieId").alias("first")).checkpoint()
+    roots = component_roots(edges.join(users, "userId").select("movieId", "first"))
+    movies = (edges.select("movieId").distinct().join(roots.withColumnRenamed("node", "movieId"), "movieId", "left")
+              .select("movieId", F.coalesce("root", "movieId").alias("label")))
+    named = users.join(movies.withColumnRenamed("movieId", "first").hint("rebalance"), "first")
+    nodes = (named.select(F.lit("user").alias("node_type"), F.col("userId").alias("node_id"), "label")
+             .unionByName(movies.select(F.lit("movie").alias("node_type"), F.col("movieId").alias("node_id"), "label")))
+    sizes = nodes.groupBy("label").agg(F.count("*").alias("component_size")).hint("rebalance")
     return nodes.join(sizes, "label").select("node_type", "node_id", F.col("label").alias("component"),
                                              "component_size")

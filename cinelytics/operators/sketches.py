@@ -10,40 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation for distinct raters.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's buckets: about 1.3% error, exact for small sets.
+DISTINCT_LOG_BUCKETS = 12
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-# A movie is hot when it has more rows than both of these; only hot movies are sketched.
-HOT_MIN_ROWS = 100_000
-HOT_MIN_SHARE = 0.001
+def approx_distinct_raters_per_movie(ratings: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
+    """Distinct raters per movie from one mergeable sketch each.
 
-
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD,
-                                     hot_min_rows: int = HOT_MIN_ROWS,
-                                     hot_min_share: float = HOT_MIN_SHARE) -> DataFrame:
-    """Distinct raters per movie: sketched for hot movies, exact for the rest.
-
-    Spark's HyperLogLog++ buffer is dense (about 12 KB per group at 1%), so
-    sketching every movie would shuffle more than the (movie, user) pairs it
-    replaces, and small counts can be off by a collision. Hot movies (more
-    than ``HOT_MIN_ROWS`` rows and ``HOT_MIN_SHARE`` of all rows; at most
-    1/HOT_MIN_SHARE of them, so their ids broadcast with a fixed bound) get
-    HyperLogLog++; every other movie gets an exact count of distinct pairs,
-    shuffled by (movie, user) so no single task holds one movie.
+    The sketch lists its values while they are few, so thinly rated movies cost little and
+    count exactly; it turns to HyperLogLog registers as it fills.
     """
-    pairs = ratings.select("movieId", "userId")
-    total = pairs.agg(F.count("*")).scalar()
-    per_movie = pairs.groupBy("movieId").agg(F.count("*").alias("_n"))
-    hot = per_movie.where((F.col("_n") > hot_min_rows) & (F.col("_n") > F.lit(hot_min_share) * total)) \
-        .select("movieId")
-    sketched = (pairs.join(F.broadcast(hot), "movieId", "left_semi").groupBy("movieId")
-                .agg(F.approx_count_distinct("userId", rsd).alias("approx_users")))
-    exact = (pairs.join(F.broadcast(hot), "movieId", "left_anti").distinct()
-             .groupBy("movieId").agg(F.count("*").alias("approx_users")))
-    return sketched.unionByName(exact)
+    sketch = F.hll_sketch_agg("userId", log_buckets)
+    return ratings.groupBy("movieId").agg(F.hll_sketch_estimate(sketch).alias("approx_users"))
 
 
 def approx_rating_quantiles(ratings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -69,16 +49,19 @@ def stratified_sample(df: DataFrame, strata: str, fractions: float | dict, seed:
     """Keep each row independently with its stratum's probability.
 
     ``fractions`` is one probability for every stratum or a mapping from
-    stratum value to probability (missing strata are not sampled). Decisions
-    come from a seeded generator per input partition, so a rerun over the same
-    files and settings keeps the same rows.
+    stratum value to probability (missing strata are not sampled). A row is
+    kept by a hash of the seed, its values and its number among equal rows, so
+    the sample is the same however the input is split.
     """
     if isinstance(fractions, dict):
         mapping = F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(float(v)))])
         p: Column = F.coalesce(mapping[F.col(strata)], F.lit(0.0))
     else:
         p = F.lit(float(fractions))
-    return df.where(F.rand(seed) < p)
+    copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    each = copies.withColumn("_copy", F.explode(F.expr("sequence(1, _copies)")))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_copy", *df.columns), 11) / F.lit(float(1 << 53))
+    return each.where(chance < p).select(*df.columns)
 
 
 def stratified_rating_sample(ratings: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

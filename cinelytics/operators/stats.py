@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import clean_tag
 from .ranking import global_row_number
 
 # The ten valid rating values: half stars from 0.5 to 5.0.
@@ -77,7 +78,7 @@ def rater_age_profile(users: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def movie_tag_summary(movies: DataFrame, tags: DataFrame, ratings: DataFrame) -> DataFrame:
-    tag_stats = (tags.where(F.col("tag").isNotNull() & (F.trim("tag") != ""))
+    tag_stats = (tags.where(F.col("tag").isNotNull() & (clean_tag("tag") != ""))
                  .groupBy("movieId").agg(F.count("*").alias("num_tags"),
                                          F.count_distinct("userId").alias("num_taggers")))
     rating_stats = ratings.groupBy("movieId").agg(F.count("*").alias("num_ratings"),
@@ -157,12 +158,13 @@ def rerated_pairs(ratings: DataFrame) -> DataFrame:
 def rating_zscores(ratings: DataFrame) -> DataFrame:
     """Each rating standardised by its rater's mean and sample deviation.
 
-    Per-user statistics are one row per user; the join back to the rows is
-    split by adaptive execution when one user holds a large share of rows.
+    Per-user statistics are one row per user. Rebalancing them frees the join from
+    their partitioning, so that adaptive execution can split a user who holds a
+    large share of rows.
     """
     per_user = ratings.groupBy("userId").agg(F.avg("rating").alias("user_mean"),
                                              F.stddev_samp("rating").alias("_sd"))
-    joined = ratings.join(per_user, "userId")
+    joined = ratings.join(per_user.hint("rebalance"), "userId")
     z = F.when(F.col("_sd").isNotNull() & (F.col("_sd") != 0),
                (F.col("rating") - F.col("user_mean")) / F.col("_sd"))
     return joined.select("userId", "movieId", "rating", "timestamp", "user_mean", z.alias("zscore"))

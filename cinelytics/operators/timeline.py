@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import epoch_day, month_index, utc_month, utc_year
+from ..session import work_root
 from .ranking import top_k_per_group
 
 SESSION_GAP_SECONDS = 1800
@@ -32,7 +33,7 @@ def most_active_users_per_year(ratings: DataFrame, k: int = 3) -> DataFrame:
     per = (ratings.groupBy(utc_year("timestamp").alias("year"), "userId")
            .agg(F.count("*").alias("num_ratings")))
     ranked = top_k_per_group(per, ["year"], [F.desc("num_ratings"), F.asc("userId")], k,
-                             "user_rank", salt_cols=["userId"])
+                             "user_rank")
     return ranked.select("year", F.col("user_rank").cast("int"), "userId", "num_ratings")
 
 
@@ -212,44 +213,21 @@ SELECT userId, MIN(timestamp) AS session_start, MAX(timestamp) AS session_end, C
 """
 
 
-def movie_copair_counts(ratings: DataFrame, k: int = 100, first_candidates: int = 256,
-                        broadcast_limit: int = 1_000_000, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The ``k`` movie pairs rated together in the most sessions (exact).
+def movie_copair_counts(ratings: DataFrame, k: int = 100, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The ``k`` movie pairs rated together in the most sessions, counted over all sessions.
 
-    A pair's session count is at most the session count of either movie. So
-    with T the session count of the c-th most frequent movie, pairs formed
-    only among movies in at least T sessions include every pair with count
-    >= T; once at least ``k`` such pairs exist, the top ``k`` (ties included)
-    are among them. c grows fourfold until that holds, or until every movie
-    is a candidate. Each session thus contributes pairs of its candidate
-    movies only, not of all its movies.
+    Pairs come from a join on the session, not from a per-session list, so adaptive
+    execution can split one very long session over tasks.
     """
-    spark = ratings.sparkSession
-    from ..session import work_root
-    work_root(spark)
+    work_root(ratings.sparkSession)
     rows = session_rows(ratings, gap).select("userId", "session_start", "movieId").distinct().checkpoint()
-    freq = rows.groupBy("movieId").agg(F.count("*").alias("_f")).checkpoint()
-    total_movies = freq.count()
-    c = first_candidates
-    while True:
-        threshold = (freq.orderBy(F.desc("_f"), F.asc("movieId")).limit(c).agg(F.min("_f")).first()[0]
-                     if total_movies else 0)
-        candidates = freq.where(F.col("_f") >= F.lit(threshold)).select("movieId")
-        n_candidates = candidates.count()
-        if n_candidates <= broadcast_limit:
-            candidates = F.broadcast(candidates)
-        kept = rows.join(candidates, "movieId", "left_semi")
-        # Pairs come from a join on the session, not from a per-session list,
-        # so adaptive execution can split one very long session over tasks.
-        a = kept.select("userId", "session_start", F.col("movieId").alias("movie_a"))
-        b = kept.select("userId", "session_start", F.col("movieId").alias("movie_b"))
-        pairs = (a.join(b, ["userId", "session_start"]).where(F.col("movie_a") < F.col("movie_b"))
-                 .groupBy("movie_a", "movie_b")
-                 .agg(F.count("*").alias("num_sessions"), F.count_distinct("userId").alias("num_users"))
-                 .where(F.col("num_sessions") >= F.lit(threshold)).checkpoint())
-        if pairs.count() >= k or n_candidates >= total_movies:
-            return pairs.orderBy(F.desc("num_sessions"), F.asc("movie_a"), F.asc("movie_b")).limit(k)
-        c *= 4
+    a = rows.withColumnRenamed("movieId", "movie_a")
+    b = rows.withColumnRenamed("movieId", "movie_b")
+    pairs = a.join(b, ["userId", "session_start"]).where("movie_a < movie_b")
+    per_user = pairs.groupBy("movie_a", "movie_b", "userId").agg(F.count("*").alias("n"))
+    counts = per_user.groupBy("movie_a", "movie_b").agg(F.sum("n").alias("num_sessions"),
+                                                        F.count("*").alias("num_users"))
+    return counts.orderBy(F.desc("num_sessions"), F.asc("movie_a"), F.asc("movie_b")).limit(k)
 
 
 MOVIE_COPAIR_COUNTS_SQL = """

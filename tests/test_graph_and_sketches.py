@@ -47,14 +47,13 @@ def test_components_match_union_find(spark):
     assert got[("user", 5)] == (14, 2)
 
 
-def test_distinct_raters_within_bounds_on_both_paths(ratings):
+def test_distinct_raters_within_bounds(ratings):
     exact = {r.movieId: r.n for r in ratings.groupBy("movieId").agg(F.count_distinct("userId").alias("n")).collect()}
-    for kwargs in ({}, {"hot_min_rows": 50, "hot_min_share": 0.0}):
-        got = {r.movieId: r.approx_users for r in sketches.approx_distinct_raters_per_movie(ratings, **kwargs).collect()}
-        assert got.keys() == exact.keys()
-        errors = [abs(got[m] - e) / e for m, e in exact.items()]
-        assert max(errors) <= 0.10 and sum(errors) / len(errors) <= 0.03
-        assert all(abs(got[m] - e) <= 1 for m, e in exact.items() if e <= 100 and not kwargs)
+    got = {r.movieId: r.approx_users for r in sketches.approx_distinct_raters_per_movie(ratings).collect()}
+    assert got.keys() == exact.keys()
+    errors = [abs(got[m] - e) / e for m, e in exact.items()]
+    assert max(errors) <= 0.10 and sum(errors) / len(errors) <= 0.03
+    assert all(abs(got[m] - e) <= 1 for m, e in exact.items() if e <= 100)
 
 
 def test_quantiles_are_present_values_near_exact_rank(ratings):
@@ -82,7 +81,8 @@ def test_heavy_hitters_report_every_one_percent_movie(ratings):
 def test_stratified_sample_bounds_and_rerun(ratings):
     sample = sketches.stratified_rating_sample(ratings)
     first = sorted(map(tuple, sample.collect()))
-    assert first == sorted(map(tuple, sample.collect()))
+    again = sketches.stratified_rating_sample(ratings.repartition(5))
+    assert first == sorted(map(tuple, again.collect()))
     strata = {r.rating: r["count"] for r in ratings.groupBy("rating").count().collect()}
     kept = {r.rating: r["count"] for r in sample.groupBy("rating").count().collect()}
     for value, n in strata.items():

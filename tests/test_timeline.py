@@ -47,7 +47,7 @@ def test_sessions_split_only_on_gaps_over_30_minutes(spark):
     assert got == [(1, 0, 1800, 2, 2), (1, 3601, 3601, 1, 1), (1, DAY + 3601, DAY + 3601, 1, 1)]
 
 
-def test_copair_pruning_matches_full_enumeration(spark):
+def test_copairs_rank_shared_sessions(spark):
     # Made-up sessions: many users binge overlapping movie sets, so the top pairs sit among
     # frequent movies while rare movies add many low-count pairs.
     rows = []
@@ -57,7 +57,13 @@ def test_copair_pruning_matches_full_enumeration(spark):
             rows.append((u, m, 3.0, base + 60 * j))
         rows.append((u, 1, 4.0, base + 5 * DAY))
     df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
-    full = [tuple(r) for r in timeline.movie_copair_counts(df, k=20, first_candidates=10_000).collect()]
-    pruned = [tuple(r) for r in timeline.movie_copair_counts(df, k=20, first_candidates=2).collect()]
-    assert pruned == full and len(full) == 20
+    full = [tuple(r) for r in timeline.movie_copair_counts(df, k=20).collect()]
+    assert len(full) == 20
     assert full[0] == (1, 2, 40, 40)
+
+
+def test_copairs_keep_a_pair_rarer_than_its_movies(spark):
+    # Made-up ratings: both movies have three sessions but share only one.
+    rows = [(1, 7, 3.0, 0), (1, 8, 3.0, 60), (2, 7, 3.0, 0), (3, 7, 3.0, 0), (4, 8, 3.0, 0), (5, 8, 3.0, 0)]
+    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, rating double, timestamp bigint")
+    assert [tuple(r) for r in timeline.movie_copair_counts(df).collect()] == [(7, 8, 1, 1)]
