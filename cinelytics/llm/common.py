@@ -20,7 +20,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the work before them.
     """
     path = f"{new_run_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

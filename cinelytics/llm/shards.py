@@ -96,7 +96,8 @@ def write_shards(sequences: DataFrame, path: str, key: int = 0, shard_sequences:
     def slot(index: pd.Series) -> pd.Series:
         return pd.Series(permuted(index.to_numpy(), size, key))
 
-    placed = sequences.join(parts.select("part", before.alias("before")), "part").withColumn(
+    # One row per task that cut sequences, so small enough to broadcast.
+    placed = sequences.join(F.broadcast(parts.select("part", before.alias("before"))), "part").withColumn(
         "slot", slot(F.col("before") + F.col("at"))).withColumn("shard", F.expr(f"slot div {shard_sequences}"))
     shards = max(1, -(-size // shard_sequences))
     (placed.select("shard", "slot", "ids").repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
