@@ -111,10 +111,11 @@ def near_earlier_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     ``distinct`` has (line, doc, place, halves): each different line with its earliest
     document and ``xxhash64(row, pos)`` of one place where it stands.
     """
-    halves = distinct.select("line", F.explode(F.array_distinct("halves")).alias("key"))
+    halves = distinct.select("line", F.posexplode("halves").alias("half", "key"))
     common = halves.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("b")).where("a <> b").select("key")
-    candidates = halves.join(common.hint("rebalance"), "key").select("line").distinct()
-    places = distinct.join(candidates, "line").select("line", "doc", "place")
+    candidates = halves.join(common.hint("rebalance"), "key").groupBy("line").agg(
+        F.bool_or(F.col("half") % 2 == 0).alias("head"), F.bool_or(F.col("half") % 2 == 1).alias("tail"))
+    places = distinct.join(candidates, "line").select("line", "doc", "place", "head", "tail")
 
     @F.pandas_udf("struct<words: array<string>, keys: array<long>>")
     def variants(texts: pd.Series) -> pd.DataFrame:
@@ -123,11 +124,14 @@ def near_earlier_lines(docs: DataFrame, distinct: DataFrame) -> DataFrame:
 
     texts = docs.where("text is not null").select(row_key("doc_id", "text").alias("row"), F.posexplode(F.split("text", "\n")))
     texts = texts.select(F.xxhash64("row", "pos").alias("place"), F.col("col").alias("text"))
-    found = texts.join(places.hint("shuffle_hash"), "place").groupBy("line", "doc").agg(F.first("text").alias("text"))
-    found = stored(found.select("line", "doc", variants("text").alias("v")).select("line", "doc", "v.*"), "line_variants")
+    found = (texts.join(places.hint("shuffle_hash"), "place").groupBy("line", "doc", "head", "tail")
+             .agg(F.first("text").alias("text")).withColumn("v", variants("text")))
+    found = stored(found.select("line", "doc", "head", "tail", "v.*"), "line_variants")
 
     # Equal after losing the same word: one word replaced. Equal to a whole line after losing one: one inserted.
-    each = found.select("line", "doc", F.posexplode("keys"))
+    # A line whose first half others share differs from them in the second, and the other way round.
+    each = found.select("line", "doc", "head", "tail", F.expr("(size(words) - 1) div 2 + 1 as middle"), F.posexplode("keys"))
+    each = each.where("pos = 0 or (head and pos >= middle) or (tail and pos <= middle)")
     sides = F.when(F.col("pos") == 0, F.array(F.struct(F.lit("whole").alias("side"), F.col("col").alias("key")))).otherwise(
         F.array(F.struct(F.lit("same").alias("side"), F.xxhash64("col", "pos").alias("key")),
                 F.struct(F.lit("less").alias("side"), F.col("col").alias("key"))))
