@@ -26,10 +26,12 @@ UNKNOWN, PADDING = -1, -2
 UNKNOWN_PENALTY = 10.0
 ZIPF_SHIFT = 10.0
 CHUNK_CHARS = 64
-GIANT_CHARS = 1 << 16
+GIANT_CHARS = 1 << 20
 # Rows of one table of path scores, and words remembered by a worker.
-BLOCK_ROWS = 4096
-KNOWN_WORDS = 500_000
+BLOCK_ROWS = 2048
+KNOWN_WORDS = 300_000
+# Characters of ordinary texts that are encoded together.
+TEXT_BLOCK = 1 << 21
 
 
 def _log_probabilities(scores: dict[int, float]) -> dict[int, float]:
@@ -266,7 +268,12 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary, known = _vocabulary(model_file)
         for texts in batches:
-            yield pd.Series(encode_texts(vocabulary, [t or "" for t in texts], known), dtype=object)
+            texts = [t or "" for t in texts]
+            block = np.cumsum([len(t) for t in texts]) // TEXT_BLOCK
+            ids = []
+            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(block)) + 1):
+                ids += encode_texts(vocabulary, [texts[i] for i in part], known)
+            yield pd.Series(ids, dtype=object)
 
     return docs.withColumn(ids_col, F.when(F.col(text_col).isNotNull(), encode(text_col)))
 

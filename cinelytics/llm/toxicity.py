@@ -101,8 +101,12 @@ def _support_vectors(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: fl
     w = np.zeros(x.shape[1])
     for _ in range(30):
         inside = y * (x @ w) < 1
-        a, c = x[inside], weight[inside]
-        new = np.linalg.solve((a * c[:, None]).T @ a + ridge * np.eye(len(w)), a.T @ (c * y[inside]))
+        square, sums = ridge * np.eye(len(w)), np.zeros(len(w))
+        for rows in np.array_split(np.flatnonzero(inside), inside.sum() // 4096 + 1):
+            a, c = x[rows].astype(np.float64), weight[rows]
+            square += (a * c[:, None]).T @ a
+            sums += a.T @ (c * y[rows])
+        new = np.linalg.solve(square, sums)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -127,12 +131,12 @@ def _features(passages: list[str], lookup: np.ndarray, basis: np.ndarray) -> np.
     letters = _letters(_codes("".join(p[:width].ljust(width, "\0") for p in passages)))
     rows = np.repeat(np.arange(len(passages)), width)
     inside = np.tile(np.arange(width) < PASSAGE_CHARS, len(passages))
-    x = np.zeros((len(passages), basis.shape[1] + 1))
+    x = np.zeros((len(passages), basis.shape[1] + 1), dtype=np.float32)
     x[:, -1] = 1
     for numbers, weight in _subsequences(letters):
         at = lookup[numbers]
         hits = np.flatnonzero((at >= 0) & inside)
-        for part in np.array_split(hits, len(hits) // 50_000 + 1):
+        for part in np.array_split(hits, len(hits) // 10_000 + 1):
             if len(part):
                 owner, first = np.unique(rows[part], return_index=True)
                 x[owner, :-1] += weight * np.add.reduceat(basis[at[part]], first, axis=0)
