@@ -52,8 +52,9 @@ class Vocabulary:
         self.texts = [model.IdToPiece(i).replace(SPACE, " ") for i in range(len(model))]
         usable = [i for i in range(len(model)) if not (model.IsByte(i) or model.IsControl(i) or model.IsUnknown(i))]
         self.bytes = {int(self.texts[i][3:5], 16): i for i in range(len(model)) if model.IsByte(i)}
-        self.values = {i: int(self.texts[i][3:5], 16) for i in self.bytes.values()}
-        self.hidden = {i for i in range(len(model)) if model.IsControl(i) or model.IsUnknown(i)}
+        self.encoded = [b"" if model.IsControl(i) or model.IsUnknown(i) else text.encode() for i, text in enumerate(self.texts)]
+        for value, i in self.bytes.items():
+            self.encoded[i] = bytes([value])
         self.unknown_id = model.unk_id()
         self.longest = max(len(self.texts[i]) for i in usable)
         scores = _log_probabilities({i: model.GetScore(i) for i in usable})
@@ -254,11 +255,7 @@ def encode_texts(vocabulary: Vocabulary, texts: list[str], known: dict | None =
 
 def decode_ids(vocabulary: Vocabulary, ids) -> str:
     """The text that ``ids`` stand for, without the space put in front of it; unknown ids and controls are left out."""
-    texts, values = vocabulary.texts, vocabulary.values
-    if values.keys().isdisjoint(ids):
-        return "".join([texts[i] for i in ids if i not in vocabulary.hidden])[1:]
-    return b"".join([bytes([values[i]]) if i in values else texts[i].encode()
-                     for i in ids if i not in vocabulary.hidden]).decode(errors="replace")[1:]
+    return b"".join(map(vocabulary.encoded.__getitem__, ids)).decode(errors="replace")[1:]
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
