@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import clean_tag, normalized_title, release_year, title_words
+from ..functions.text import clean_tag, genre_tokens, normalized_title, release_year, title_words
 from .ranking import top_k_per_group
 
 # An external id is good when it is made only of ASCII digits.
@@ -68,6 +68,25 @@ def movie_external_ids(movies: DataFrame, links: DataFrame) -> DataFrame:
                     F.coalesce("has_link", F.lit(False)).alias("has_link")))
 
 
+def movie_documents(movies: DataFrame, links: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """One nested document per catalogued movie: year, genres, external ids, ratings and tags.
+
+    Tags are cleaned and listed by their number of distinct users, then by text. Lists are
+    empty, never null. Ratings and tags are aggregated before they meet the catalogue.
+    """
+    rated = ratings.groupBy("movieId").agg(F.count("*").alias("num_ratings"), F.avg("rating").alias("avg_rating"))
+    users = cleaned_tags(tags).groupBy("movieId", "tag").agg(F.count_distinct("userId").alias("num_users"))
+    listed = F.array_sort(F.collect_list(F.struct((-F.col("num_users")).alias("order"), "tag", "num_users")))
+    tagged = users.groupBy("movieId").agg(
+        F.transform(listed, lambda t: F.struct(t.tag.alias("tag"), t.num_users.alias("num_users"))).alias("tags"))
+    ids = movie_external_ids(movies, links).select("movieId", "imdb_id", "tmdb_id")
+    return (movies.join(ids, "movieId", "left").join(rated, "movieId", "left").join(tagged, "movieId", "left")
+            .select("movieId", "title", release_year("title").alias("release_year"),
+                    F.coalesce(genre_tokens("genres"), F.array().cast("array<string>")).alias("genres"),
+                    "imdb_id", "tmdb_id", F.coalesce("num_ratings", F.lit(0)).alias("num_ratings"), "avg_rating",
+                    F.coalesce("tags", F.array().cast("array<struct<tag: string, num_users: bigint>>")).alias("tags")))
+
+
 # Reference SQL (DuckDB), over views named after the tables.
 _CLEAN_TAG = ("lower(regexp_replace(regexp_replace(tag, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'),"
               " '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'))")
@@ -113,3 +132,18 @@ SELECT m.movieId, m.title,
        l.movieId IS NOT NULL AS has_link
 FROM movies m LEFT JOIN links l ON l.movieId = m.movieId
 """
+
+MOVIE_DOCUMENTS_SQL = rf"""
+WITH ids AS ({MOVIE_EXTERNAL_IDS_SQL}),
+r AS (SELECT movieId, COUNT(*) AS num_ratings, AVG(rating) AS avg_rating FROM ratings GROUP BY movieId),
+c AS (SELECT movieId, userId, lower(regexp_replace(regexp_replace(tag, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g'),
+                                                   '[ \t\n\x0B\f\r]+', ' ', 'g')) AS tag FROM tags),
+u AS (SELECT movieId, tag, COUNT(DISTINCT userId) AS num_users FROM c WHERE tag <> '' GROUP BY ALL),
+t AS (SELECT movieId, list({{'tag': tag, 'num_users': num_users}} ORDER BY num_users DESC, tag) AS tags FROM u GROUP BY ALL),
+m AS (SELECT *, regexp_extract(regexp_replace(title, '[ \t\n\x0B\f\r]+$', ''), '\(([0-9]{{4}})\)$', 1) AS y,
+             string_split(genres, '|') AS g FROM movies)
+SELECT m.movieId, m.title, TRY_CAST(y AS INTEGER) AS release_year,
+       list_filter(g, lambda x, i: x NOT IN ('', '(no genres listed)') AND list_position(g, x) = i) AS genres,
+       ids.imdb_id, ids.tmdb_id, COALESCE(r.num_ratings, 0) AS num_ratings, r.avg_rating, COALESCE(t.tags, []) AS tags
+FROM m LEFT JOIN ids ON ids.movieId = m.movieId LEFT JOIN r ON r.movieId = m.movieId LEFT JOIN t ON t.movieId = m.movieId
+"""

@@ -42,3 +42,17 @@ def global_row_number(df: DataFrame, order: list[Column], col: str = "row_number
     numbered = ranged.join(F.broadcast(offsets), "_pid")
     return numbered.withColumn(col, F.col("_offset") + F.col("_mid") - F.col("_first") + 1) \
         .drop("_pid", "_mid", "_first", "_offset")
+
+
+def number_within_groups(df: DataFrame, group: str, order: list[Column], col: str,
+                         size_col: str | None = None) -> DataFrame:
+    """Number the rows of each group from 1 under a total ``order``, however large the group.
+
+    All rows are numbered in one distributed pass, and each group's first number is taken
+    off again. ``size_col``, if named, gets the group's number of rows.
+    """
+    numbered = global_row_number(df, [F.asc(group), *order], "_row")
+    groups = numbered.groupBy(group).agg(F.min("_row").alias("_start"), F.count("*").alias("_size"))
+    placed = numbered.join(groups.hint("rebalance"), group)
+    sizes = [F.col("_size").alias(size_col)] if size_col else []
+    return placed.select(*df.columns, (F.col("_row") - F.col("_start") + 1).alias(col), *sizes)

@@ -213,8 +213,8 @@ SELECT userId, MIN(timestamp) AS session_start, MAX(timestamp) AS session_end, C
 """
 
 
-def movie_copair_counts(ratings: DataFrame, k: int = 100, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The ``k`` movie pairs rated together in the most sessions, counted over all sessions.
+def movie_pairs(ratings: DataFrame, min_sessions: int = 1, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Every two movies rated together in at least ``min_sessions`` sessions, with sessions and users counted.
 
     Pairs come from a join on the session, not from a per-session list, so adaptive
     execution can split one very long session over tasks.
@@ -227,10 +227,15 @@ def movie_copair_counts(ratings: DataFrame, k: int = 100, gap: int = SESSION_GAP
     per_user = pairs.groupBy("movie_a", "movie_b", "userId").agg(F.count("*").alias("n"))
     counts = per_user.groupBy("movie_a", "movie_b").agg(F.sum("n").alias("num_sessions"),
                                                         F.count("*").alias("num_users"))
-    return counts.orderBy(F.desc("num_sessions"), F.asc("movie_a"), F.asc("movie_b")).limit(k)
+    return counts.where(F.col("num_sessions") >= min_sessions)
+
 
+def movie_copair_counts(ratings: DataFrame, k: int = 100, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """The ``k`` movie pairs rated together in the most sessions, counted over all sessions."""
+    return movie_pairs(ratings, gap=gap).orderBy(F.desc("num_sessions"), F.asc("movie_a"), F.asc("movie_b")).limit(k)
 
-MOVIE_COPAIR_COUNTS_SQL = """
+
+MOVIE_PAIRS_SQL = """
 WITH f AS (SELECT userId, movieId, timestamp,
                   CASE WHEN lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) IS NULL
                          OR timestamp - lag(timestamp) OVER (PARTITION BY userId ORDER BY timestamp) > 1800
@@ -239,5 +244,7 @@ s AS (SELECT DISTINCT userId, movieId, SUM(b) OVER (PARTITION BY userId ORDER BY
                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
 SELECT a.movieId AS movie_a, b.movieId AS movie_b, COUNT(*) AS num_sessions, COUNT(DISTINCT a.userId) AS num_users
 FROM s a JOIN s b ON a.userId = b.userId AND a.sid = b.sid AND a.movieId < b.movieId
-GROUP BY 1, 2 ORDER BY num_sessions DESC, movie_a, movie_b LIMIT 100
+GROUP BY 1, 2
 """
+
+MOVIE_COPAIR_COUNTS_SQL = f"{MOVIE_PAIRS_SQL} ORDER BY num_sessions DESC, movie_a, movie_b LIMIT 100"

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import catalog, genres, graph, models, reports, sketches, stats, timeline, uploads, users
+from ..operators import (catalog, features, genres, graph, models, recommend, reports, similarity, sketches, stats,
+                         timeline, uploads, users)
 from ..session import work_root
 from ..sources.tables import read_table
 
@@ -292,7 +293,7 @@ def als_rating_model_job(spark, tables_dir):
 
 
 def user_top_n_recommendations_job(spark, tables_dir):
-    return models.recommend_unrated(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+    return recommend.recommend_by_rating(_ratings(spark, tables_dir), _movies(spark, tables_dir))
 
 
 def user_taste_clusters_job(spark, tables_dir):
@@ -305,4 +306,16 @@ def movie_copair_counts_job(spark, tables_dir):
 
 
 def similar_movies_job(spark, tables_dir):
-    return models.similar_movies(_ratings(spark, tables_dir))
+    return similarity.similar_movies(_ratings(spark, tables_dir))
+
+
+def similar_movie_pairs_job(spark, tables_dir):
+    return similarity.similar_pairs(similarity.unit_vectors(_ratings(spark, tables_dir)), 0.5)
+
+
+def movie_pairs_job(spark, tables_dir):
+    return timeline.movie_pairs(_ratings(spark, tables_dir))
+
+
+def rating_features_as_of_job(spark, tables_dir):
+    return features.rating_features_as_of(_ratings(spark, tables_dir), _movies(spark, tables_dir))

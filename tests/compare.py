@@ -28,6 +28,8 @@ def _norm(v, digits: int):
         if math.isinf(v):
             return v
         return round(v, digits)
+    if isinstance(v, dict):
+        return _norm(tuple(v.values()), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
