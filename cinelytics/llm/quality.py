@@ -75,20 +75,20 @@ def shared_lines(docs: DataFrame, host_col: str = "source", min_docs: int = MIN_
 
     ``row`` is ``row_key("doc_id", host_col, "text")``. Lines are compared by the hash of
     their normalised form; lines without a letter don't count. Copies count as one
-    document: documents of a host are told apart by their smallest line hash, which
-    copies have in common. A null host is a host of its own.
+    document, both for a line and for its host: they agree in all their normalised lines.
+    A null host is a host of its own.
     """
     host = F.xxhash64(host_col)
-    lines = F.transform(F.split("text", "\n"), lambda line, at: F.struct(
+    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, at: F.struct(
         at.alias("at"), F.length(line).alias("chars"),
         F.when(F.length(_normalised(line)) > 0, F.xxhash64(host, _normalised(line))).alias("line")))
-    each = docs.where("text is not null").select(row_key("doc_id", host_col, "text").alias("row"), host.alias("host"),
-                                                 lines.alias("lines"))
-    each = each.select("row", "host", F.array_min("lines.line").alias("family"), F.explode("lines").alias("each"))
-    each = stored(each.select("row", "host", "family", "each.*").where("line is not null"), "document_lines")
-    documents_with = (each.groupBy("host", "line", "family").agg(F.lit(1).alias("one"))
+    each = docs.select(row_key("doc_id", host_col, "text").alias("row"), host.alias("host"), lines.alias("lines"))
+    each = each.select("row", "host", F.xxhash64("lines.line").alias("copy"), F.explode("lines").alias("each"))
+    # The first line always stays, so that documents without a letter count for their host.
+    each = stored(each.select("row", "host", "copy", "each.*").where("line is not null or at = 0"), "document_lines")
+    documents_with = (each.where("line is not null").groupBy("host", "line", "copy").agg(F.lit(1).alias("one"))
                       .groupBy("host", "line").agg(F.count("*").alias("documents")))
-    limits = docs.groupBy(host.alias("host")).agg((F.count("*") * max_share).alias("limit"))
+    limits = each.groupBy("host").agg((F.count_distinct("copy") * max_share).alias("limit"))
     boilerplate = (documents_with.where(F.col("documents") > min_docs).join(limits, "host")
                    .where("documents > limit").select("line").hint("rebalance"))
     return (each.join(boilerplate, "line").groupBy("row").agg(F.collect_set(F.struct("at", "chars")).alias("found"))

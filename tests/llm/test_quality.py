@@ -40,5 +40,22 @@ def test_boilerplate_goes_and_depleted_documents_fail(spark):
     assert kept.columns == docs.columns and kept.count() == len(rows) - 2
 
 
+def test_every_document_counts_for_the_lines_it_shares(spark):
+    def word(i):
+        return "".join(chr(97 + i // 26 ** k % 26) for k in range(4))
+    menu = "\n".join(f"menu entry {word(k)} of this site" for k in range(20))
+    rows = [(h * 1000 + i, f"{menu}\nstory {word(i)}", f"host{h}", 1) for h in range(10) for i in range(30)]
+    found = quality.quality_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["quality"]["removed_lines"] for r in found} == {20} and not any(r["quality"]["kept"] for r in found)
+
+
+def test_copies_count_once_for_their_host(spark):
+    rows = [(i, f"shared line\nown {chr(97 + i)}", "h", 1) for i in range(12)] + [(100 + i, "copied", "h", 1) for i in range(30)]
+    rows += [(200, None, "h", 1), (201, "1", "h", 1), (202, "", "h", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert quality.shared_lines(docs, max_share=0.5).count() == 12
+    assert quality.shared_lines(docs, max_share=0.9).count() == 0
+
+
 def test_empty_table(spark):
     assert quality.quality_rules(spark.createDataFrame([], SCHEMA)).count() == 0
