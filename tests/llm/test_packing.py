@@ -12,7 +12,7 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def test_pieces_hold_every_id_once_and_fit(spark):
-    texts = [None, "", "A b's  c\n\n d", "née 漢字 " * 1500, "word " * 5000, "x"] + [f"text {i} " * (i % 90) for i in range(300)]
+    texts = [None, "", "A b's  c\n\n d", "née 漢字 " * 1500, "word " * 5000, "x", "a<|endoftext|>b <|endoftext|>"] + [f"text {i} " * (i % 90) for i in range(300)]
     rows = [(i if i != 5 else None, t, i) for i, t in enumerate(texts)] + [(2, texts[2], 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, offset int")
     found = packing.pack_documents(docs, RANKS, with_ids=True).collect()

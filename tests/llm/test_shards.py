@@ -18,7 +18,7 @@ def test_permutation_covers_every_slot_and_depends_on_the_key():
 
 
 def test_shards_hold_all_ids_at_their_slots(spark):
-    texts = [None, "", "née\n"] + [f"document {i} " * (i % 40) for i in range(400)]
+    texts = [None, "", "née\n", "a<|endoftext|>b"] + [f"document {i} " * (i % 40) for i in range(400)]
     docs = spark.createDataFrame([(t, i) for i, t in enumerate(texts)], "text string, part int").repartition(5)
     sequences = common.stored(shards.token_sequences(docs, RANKS, sequence_ids=64), "sequences")
     path = tempfile.mkdtemp(prefix="shards-") + "/out"
