@@ -2,7 +2,8 @@
 
 Ordinary words cost a subword vocabulary few tokens; keys and passwords fall apart
 into many. A string whose characters per token stay low is therefore reported,
-unless it is a digest or an identifier of a known shape.
+unless it is a digest or an identifier of a known shape. Only strings of at least 20
+characters with a letter and a digit are tested this way.
 """
 
 import os
@@ -25,6 +26,8 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 # A run this long with letters and digits mixed is worth counting tokens for.
 MIN_RANDOM_CHARS = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_RANDOM_CHARS)
+# What can join a run to the credential beside it.
+JOINING = tuple("+/_=-")
 # Characters per token below which a mixed run counts as random.
 MAX_CHARS_PER_TOKEN = 2.2
 # Digests (MD5, SHA-1, SHA-2 in hex), UUIDs, and names made of whole words and short numbers.
@@ -46,14 +49,26 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """The text with spaces for all spans and for one joining character on either side; positions stay."""
+    out, at = [], 0
+    for start, _, end in spans:
+        start -= text[start - 1:start] in JOINING
+        end += text[end:end + 1] in JOINING
+        if end > at:
+            out += [text[at:start], " " * (end - max(at, start))]
+            at = end
+    return "".join([*out, text[at:]])
+
+
 def random_spans(text: str, taken: list[tuple[int, int, int]], encoding) -> list[tuple[int, int, int]]:
-    """Runs that cost many tokens and touch no span in ``taken``."""
+    """Runs that cost many tokens, in what the sorted spans in ``taken`` leave of the text."""
     spans = []
-    for m in CANDIDATE.finditer(text):
+    for m in CANDIDATE.finditer(blanked(text, taken)):
         run = m.group()
         if run.isalpha() or not (any(c.isdigit() for c in run) and any(c.isalpha() for c in run)):
             continue
-        if KNOWN.fullmatch(run) or any(s < m.end() and m.start() < e for s, _, e in taken):
+        if KNOWN.fullmatch(run):
             continue
         if len(run) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(run)):
             spans.append((m.start(), 3, m.end()))

@@ -23,6 +23,17 @@ def test_patterns_random_strings_and_exclusions(spark):
     assert [r["secrets"]["redacted"] for r in scan(spark, texts)][7] == "(#)"
 
 
+def test_random_strings_beside_a_pattern_are_found(spark):
+    access, digest = "AKIA" + "Q" * 16, "0123456789abcdef" * 2 + "01234567"
+    texts = [f"{access}/{RANDOM}", f"{digest}/{RANDOM} x", f"{RANDOM}_{digest}-{RANDOM}", f"{RANDOM}/token={RANDOM}",
+             f"{digest}/a_long_name_of_4_parts_and_words", f"{access}/{access}"]
+    found = scan(spark, texts)
+    assert [r["secrets"]["spans"] for r in found] == [
+        "access:0:20,random:21:45", "hex:0:40,random:41:65", "random:0:24,hex:25:65,random:66:90",
+        "random:0:24,assign:25:55", "hex:0:40", "access:0:20,access:21:41"]
+    assert [r["secrets"]["redacted"] for r in found][:3] == ["#/#", "#/# x", "#_#-#"]
+
+
 def test_redaction_keeps_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, None, "s"), (1, f"a {RANDOM} b", "s"), (None, "plain", None)],
                                  "doc_id long, text string, secrets string")
