@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +21,8 @@ from ..operators.uploads import accepted_rating_rows, accepted_rows, rating_uplo
 from ..schemas import RATING_UPLOADS
 
 WATERMARK_DELAY_SECONDS = 7 * SECONDS_PER_DAY
+# Upload ids whose running maximum one task computes.
+RANGE_UPLOADS = 4096
 
 
 def upload_stream(spark: SparkSession, incoming_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -93,6 +95,10 @@ def start_movie_averages(spark: SparkSession, store: str, out_dir: str, checkpoi
 
 # --- daily counts under a watermark --------------------------------------------
 
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def daily_counts_step(accepted: DataFrame, prior_counts: DataFrame, prior_max: int | None,
                       delay: int = WATERMARK_DELAY_SECONDS) -> tuple[DataFrame, DataFrame]:
     """Advance the daily counts by one batch of accepted rows (whole uploads, ascending ids).
@@ -102,9 +108,14 @@ def daily_counts_step(accepted: DataFrame, prior_counts: DataFrame, prior_max: i
     is at or before that watermark. Returns the new counts and a one-row
     frame with the new largest event time.
     """
-    per_upload = accepted.groupBy("upload_id").agg(F.max("timestamp").alias("_m"))
-    earlier = Window.orderBy("upload_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = per_upload.select("upload_id", F.max("_m").over(earlier).alias("_seen"))
+    per_upload = (accepted.groupBy("upload_id").agg(F.max("timestamp").alias("_m"))
+                  .withColumn("_range", F.expr(f"upload_id div {RANGE_UPLOADS}")))
+    # Only one row per range of ids meets in a single task.
+    ranges = per_upload.groupBy("_range").agg(F.max("_m").alias("_m"))
+    before = ranges.select("_range", F.max("_m").over(_earlier(Window.orderBy("_range"))).alias("_before"))
+    within = F.max("_m").over(_earlier(Window.partitionBy("_range").orderBy("upload_id")))
+    seen = (per_upload.withColumn("_within", within).join(before, "_range")
+            .select("upload_id", F.greatest("_within", "_before").alias("_seen")))
     if prior_max is not None:
         seen = seen.withColumn("_seen", F.greatest(F.coalesce("_seen", F.lit(prior_max)), F.lit(prior_max)))
     day = epoch_day("timestamp")

@@ -90,3 +90,13 @@ def test_replayed_batch_changes_no_published_file(spark, scratch):
 def test_missing_state_of_an_earlier_batch_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         stream.daily_counts_batch(spark.createDataFrame([], RATING_UPLOADS.schema), 3, f"{scratch}/state")
+
+
+def test_watermark_carries_over_ranges_of_upload_ids(spark):
+    """Every upload sees the latest time of all before it, without one task reading all uploads."""
+    uploads = [(1500 * i, [("1", "1", "4.0", str(DAY * (50 + i * 7 % 23)))]) for i in range(40)]
+    accepted = spark.createDataFrame([(uid, int(rows[0][3])) for uid, rows in uploads], "upload_id long, timestamp long")
+    none = spark.createDataFrame([], "_day bigint, num_ratings bigint")
+    counts, _ = stream.daily_counts_step(accepted, none, None)
+    assert {r["_day"]: r["num_ratings"] for r in counts.collect()} == brute_force_daily(uploads)
+    assert "windowspecdefinition(upload_id" not in counts._jdf.queryExecution().optimizedPlan().toString()
