@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,15 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def in_blocks(df: DataFrame, rows: int, name: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` in blocks of about ``rows``, each small enough to broadcast.
+
+    Rows are dealt evenly and stored, so that no block depends on what the rows hold.
+    """
+    blocks = max(1, -(-df.count() // rows))
+    block = free_name(df, "block")
+    dealt = stored(df.repartition(blocks).withColumn(block, F.spark_partition_id()), name)
+    for row in dealt.select(block).distinct().orderBy(block).collect():
+        yield dealt.where(F.col(block) == row[0]).drop(block)
