@@ -132,17 +132,16 @@ def revealing_terms(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     that the word gives away, at least GENERALISE. ``rows`` has (row, terms), ``row`` being
     ``row_key("doc_id", "text")`` and ``terms`` an array of (term, disclosure).
     """
-    pairs = stored(identifier_terms(docs), "identifier_terms")
     words = docs.select(row_key("doc_id", "text").alias("row"), F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))).alias("term"))
-    held = stored(words.join(pairs.select("term").distinct(), "term").distinct(), "term_rows")
-    spread = held.groupBy("term").agg(F.count("*").alias("term_documents"))
+    # Counted before the join: a common word near a common identifier has very many rows, and reveals nothing.
+    spread = words.groupBy("term").agg(F.count("*").alias("term_documents"))
     total = docs.count()
     disclosure = (F.log(total * F.col("documents") / F.col("identifier_documents") / F.col("term_documents"))
                   / F.log(total / F.col("identifier_documents")))
-    terms = stored(pairs.join(spread, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    terms = stored(identifier_terms(docs).join(spread, "term").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
                    .where(F.col("disclosure") >= GENERALISE), "revealing_terms")
-    rows = held.join(terms, "term").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("term", "disclosure"))).alias("terms"))
+    rows = words.join(terms, "term").groupBy("row").agg(F.sort_array(F.collect_set(F.struct("term", "disclosure"))).alias("terms"))
     return terms, rows
 
 
