@@ -35,6 +35,7 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 TERM = r"\p{L}{4,}"
 CONTEXT_CHARS = 80
 # A word must stand by an identifier in this many different contexts, so that copies are no evidence.
+# Contexts differ if their other words do by the smallest hash, which near copies mostly share.
 MIN_CONTEXTS = 3
 # Shares of an identifier's information from which a word is cut to its initial, or removed.
 GENERALISE, REMOVE = 0.75, 0.9
@@ -116,9 +117,12 @@ def identifier_terms(docs: DataFrame) -> DataFrame:
     right = F.when(F.length("right") > CONTEXT_CHARS, F.regexp_replace(F.left("right", F.lit(CONTEXT_CHARS)), r"\p{L}+$", "")
                    ).otherwise(F.col("right"))
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws(" ", left, right)), F.lit(TERM), 0))
-    near = stored(sides.select("row", "identifier", F.xxhash64(left, right).alias("context"), words.alias("terms")), "contexts")
+    near = stored(sides.select("row", "identifier", words.alias("terms")).withColumn(
+        "lowest", F.slice(F.sort_array(F.transform("terms", lambda t: F.xxhash64(t))), 1, 2)), "contexts")
     known = near.select("identifier", "row").distinct().groupBy("identifier").agg(F.count("*").alias("identifier_documents"))
-    each = near.select("identifier", "row", "context", F.explode("terms").alias("term"))
+    each = near.select("identifier", "row", "lowest", F.explode("terms").alias("term")).withColumn(
+        "context", F.when(F.get("lowest", F.lit(0)) == F.xxhash64("term"), F.get("lowest", F.lit(1))).otherwise(
+            F.get("lowest", F.lit(0))))
     often = (each.select("identifier", "term", "context").distinct().groupBy("identifier", "term")
              .agg(F.count("*").alias("contexts")).where(F.col("contexts") >= MIN_CONTEXTS))
     rows = each.select("identifier", "term", "row").distinct().groupBy("identifier", "term").agg(F.count("*").alias("documents"))

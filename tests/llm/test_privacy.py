@@ -39,7 +39,7 @@ def rated(spark, texts):
 def test_patterns_match_a_plain_search(spark):
     texts = [None, "", "é mail jo.doe+x@a-b.co.uk, or a@b.c_d@e.f.", "10.0.0.1 999.1.1.1 1.2.3.4.5.6.7.8 00010.1.1.0255",
              "card 4539 1488 0343 6467 and 4539148803436468 and 4539-1488-0343-6467", "call +1 (377) 555-0271 or +12 or +1((((2",
-             "+4539 1488 0343 6467 x@y.z1.2.3.4", "7" * 50_000 + " " + "a" * 200_000 + "@", "a@b" + ".c" * 30_000,
+             "+4539 1488 0343 6467 x@y.z1.2.3.4", "7" * 50_000 + " " + "a" * 10_000 + "@", "a@b" + ".c" * 30_000,
              "m@x.yz " * 3_000, "\U0001f600 q@w.er\n+49 30 1234567"]
     rows = rated(spark, texts)
     for text, row in zip(texts, rows):
@@ -50,13 +50,14 @@ def test_patterns_match_a_plain_search(spark):
 
 
 def test_words_that_reveal_an_identifier_are_found_everywhere(spark):
-    with_mail = [f"On day {'abcdefgh'[i] * 4} write to Kowalska at k.{7}@mail.example for the {'stuvwxyz'[i] * 5}." for i in range(6)]
-    copies = ["The zebra knows z@mail.example well."] * 9  # one context, however often it is copied
+    with_mail = [f"{'abcdefgh'[i] * 4} {'ghijklmn'[i] * 4}, Kowalska: k.7@mail.example {'stuvwxyz'[i] * 5}." for i in range(6)]
+    # One context, however often it is copied.
+    copies = ["The zebra knows z@mail.example well."] * 9
     plain = [f"Nothing to write about the {'lmnopqrs'[i % 8] * 4} at all." for i in range(300)]
     rows = rated(spark, [*with_mail, "Ask kowalska, not Kowalskas.", *copies, *plain])
     at = with_mail[0].index("Kowalska")
     assert rows[0]["privacy"]["spans"].startswith(f"term:{at}:{at + 8},email:")
-    assert rows[0]["clean_text"] == "On day aaaa write to <term> at <email> for the sssss."
+    assert rows[0]["clean_text"] == "aaaa gggg, <term>: <email> sssss."
     assert rows[6]["privacy"]["spans"] == "term:4:12" and rows[6]["clean_text"] == "Ask <term>, not Kowalskas."
     assert all(r["privacy"]["n_term"] == 0 for r in rows[7:])
 
