@@ -3,9 +3,10 @@
 The best segmentation is a longest path, and longest paths over neighbouring stretches
 of text combine by max-plus matrix products. A giant text is cut into chunks. For every
 place where a piece may reach into a chunk and out of it again, a transfer matrix holds
-the best score between them. A scan over the matrices fixes the place at every cut, and
-each chunk is then traced back by itself. Ordinary texts are cut at word starts, where
-no piece can reach across, and each different word is encoded once.
+the best score between them. A scan over the matrices gives the best score up to every
+cut, from which each chunk is traced back by itself. Ordinary texts are cut at word
+starts, where no piece can reach across, and each different word is encoded once. Scores
+are whole numbers and ties go to the longer last piece, so both ways give the same ids.
 """
 
 import math
@@ -15,17 +16,22 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import documents
+from .common import documents, free_name
 
 SPACE = "▁"
 UNKNOWN, PADDING = -1, -2
 # An unknown character scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
 ZIPF_SHIFT = 10.0
+# Log-probabilities are rounded to this part of one, so that sums are exact in any order.
+SCORE_STEPS = 1024
 CHUNK_CHARS = 64
+# Longer texts are cut into longer chunks, which need fewer matrices.
+LONG_CHARS, LONG_CHUNK_CHARS = 4096, 512
 GIANT_CHARS = 1 << 20
 # Rows of one table of path scores, and words remembered by a worker.
 BLOCK_ROWS = 2048
@@ -57,8 +63,9 @@ class Vocabulary:
             self.encoded[i] = bytes([value])
         self.unknown_id = model.unk_id()
         self.longest = max(len(self.texts[i]) for i in usable)
-        scores = _log_probabilities({i: model.GetScore(i) for i in usable})
-        self.unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        scores = {i: float(round(SCORE_STEPS * score))
+                  for i, score in _log_probabilities({i: model.GetScore(i) for i in usable}).items()}
+        self.unknown_score = min(scores.values()) - SCORE_STEPS * UNKNOWN_PENALTY
         # Whether a space can only begin a piece or follow other spaces, so that words are independent.
         self.splits = not any(" " in self.texts[i].lstrip(" ") for i in usable)
         children: dict[tuple[int, int], int] = {}
@@ -125,10 +132,14 @@ def _vocabulary(model_file: str) -> tuple[Vocabulary, dict]:
 
 
 def longest_paths(score: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(best, back): best score from column ``entry`` to each column of each row, and the last piece's length."""
+    """(best, back): best score up to each column of each row, and the last piece's length.
+
+    ``entry`` has the scores with which paths enter each of the first columns; where one of
+    them stays the best, the length is 0.
+    """
     longest, rows, starts = score.shape
     best = np.full((rows, starts + longest), -np.inf)
-    best[np.arange(rows), entry] = 0
+    best[:, :entry.shape[1]] = entry
     back = np.zeros(best.shape, dtype=np.int8)
     for end in range(1, best.shape[1]):
         for length in range(min(end, longest), max(0, end - starts), -1):
@@ -139,17 +150,17 @@ def longest_paths(score: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, np.
     return best, back
 
 
-def trace_back(piece: np.ndarray, back: np.ndarray, entry: np.ndarray, exit_: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(pieces, ends): each row's best path from column ``entry`` to column ``exit_``, row after row."""
-    rows, at, steps = np.arange(len(entry)), exit_.copy(), []
-    while (on := at > entry).any():
+def trace_back(piece: np.ndarray, back: np.ndarray, exit_: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(pieces, ends, entry): each row's best path to column ``exit_``, row after row, and the column where it entered."""
+    rows, at, steps = np.arange(len(exit_)), exit_.copy(), []
+    while (on := back[rows, at] > 0).any():
         length = back[rows[on], at[on]].astype(np.int64)
         at[on] -= length
         steps.append((rows[on], piece[length - 1, rows[on], at[on]]))
     none = np.empty(0, np.int32)
     row, found = (np.concatenate([none, *[s[i] for s in steps[::-1]]]) for i in (0, 1))
     order = np.argsort(row, kind="stable")
-    return found[order].astype(np.int32), np.cumsum(np.bincount(row, minlength=len(entry)))
+    return found[order].astype(np.int32), np.cumsum(np.bincount(row, minlength=len(exit_))), at
 
 
 def _codes(text: str) -> np.ndarray:
@@ -161,36 +172,42 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left[:, :, :, None] + right[:, None, :, :]).max(axis=2)
 
 
-def encode_chunked(vocabulary: Vocabulary, text: str, chunk: int = CHUNK_CHARS) -> np.ndarray:
+def encode_chunked(vocabulary: Vocabulary, text: str, chunk: int | None = None) -> np.ndarray:
     """Ids of one text by a parallel scan over its chunks."""
+    chunk = chunk or (CHUNK_CHARS if len(text) < LONG_CHARS else LONG_CHUNK_CHARS)
     reach = vocabulary.longest
     chunks = -(-len(text) // chunk)
     codes = np.full(chunks * chunk + reach, -1, dtype=np.int64)
     codes[:len(text)] = _codes(text)
     windows = np.lib.stride_tricks.sliding_window_view(codes, chunk + reach)[::chunk][:chunks]
+    blocks = [slice(at, min(at + BLOCK_ROWS // reach, chunks)) for at in range(0, chunks, BLOCK_ROWS // reach)]
+    single = np.where(np.eye(reach, dtype=bool), 0.0, -np.inf)
     transfer = np.empty((chunks, reach, reach))
-    tables = []
-    for at in range(0, chunks, BLOCK_ROWS // reach):
-        score, piece = vocabulary.edges(windows[at:at + BLOCK_ROWS // reach], chunk)
-        rows = score.shape[1]
-        entry = np.tile(np.arange(reach), rows)
-        best, back = longest_paths(np.repeat(score, reach, axis=1), np.minimum(entry, chunk))
-        transfer[at:at + rows] = best[:, chunk:chunk + reach].reshape(rows, reach, reach)
-        tables.append((piece, back.reshape(rows, reach, -1)))
-    before, step = transfer.copy(), 1
+    for block in blocks:
+        score, _ = vocabulary.edges(windows[block], chunk)
+        best, _ = longest_paths(np.repeat(score, reach, axis=1), np.tile(single, (score.shape[1], 1)))
+        transfer[block] = best[:, chunk:chunk + reach].reshape(-1, reach, reach)
+    step = 1
     while step < chunks:
-        before[step:] = np.concatenate([combine(part, own) for part, own in zip(
-            np.array_split(before[:-step], chunks // 1024 + 1), np.array_split(before[step:], chunks // 1024 + 1))])
+        transfer[step:] = np.concatenate([combine(part, own) for part, own in zip(
+            np.array_split(transfer[:-step], chunks // 1024 + 1), np.array_split(transfer[step:], chunks // 1024 + 1))])
         step *= 2
-    cuts = np.zeros(chunks + 1, dtype=np.int64)
-    for at in range(chunks - 1, 0, -1):
-        cuts[at] = np.argmax(before[at - 1, 0] + transfer[at, :, cuts[at + 1]])
-    found, at = [], 0
-    for piece, back in tables:
-        entry, exit_ = cuts[at:at + len(back)], chunk + cuts[at + 1:at + len(back) + 1]
-        found.append(trace_back(piece, back[np.arange(len(back)), entry], entry, exit_)[0])
-        at += len(back)
-    return vocabulary.expand(np.concatenate(found), text)
+    # Scores of the best paths into each chunk, by the column they reach.
+    entry = np.concatenate([single[:1], transfer[:-1, 0]])
+    found: list[np.ndarray] = []
+    leave = 0
+    for block in reversed(blocks):
+        score, piece = vocabulary.edges(windows[block], chunk)
+        _, back = longest_paths(score, entry[block])
+        # Each chunk is traced from every column where the text may leave it; the next chunk says which one counts.
+        rows = np.repeat(np.arange(len(back)), reach)
+        pieces, ends, into = trace_back(piece[:, rows], back[rows], chunk + np.tile(np.arange(reach), len(back)))
+        starts = np.concatenate([[0], ends])
+        for row in range(len(back) - 1, -1, -1):
+            path = row * reach + leave
+            found.append(pieces[starts[path]:starts[path + 1]])
+            leave = into[path]
+    return vocabulary.expand(np.concatenate(found[::-1]), text)
 
 
 def encode_words(vocabulary: Vocabulary, words: list[str]) -> list[bytes]:
@@ -211,9 +228,8 @@ def encode_words(vocabulary: Vocabulary, words: list[str]) -> list[bytes]:
         length = np.array([len(words[i]) for i in part])
         codes = np.where(np.arange(width) < length[:, None], codes, -1)
         score, piece = vocabulary.edges(codes, width)
-        none = np.zeros(len(part), dtype=np.int64)
-        _, back = longest_paths(score, none)
-        found, ends = trace_back(piece, back, none, length)
+        _, back = longest_paths(score, np.zeros((len(part), 1)))
+        found, ends, _ = trace_back(piece, back, length)
         ids_of, at = found.tobytes(), 0
         for i, end in zip(part, (4 * ends).tolist()):
             ids[i], at = ids_of[at:end], end
@@ -258,21 +274,39 @@ def decode_ids(vocabulary: Vocabulary, ids) -> str:
     return b"".join(map(vocabulary.encoded.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
-    """Add the ids of each whole text as an array; null for a null text. A column of that name is replaced."""
+def _encoded(vocabulary: Vocabulary, known: dict, texts: list[str | None]) -> Iterator[np.ndarray]:
+    """Ids of each text, encoded some texts at a time."""
+    block = np.cumsum([len(t or "") for t in texts]) // TEXT_BLOCK
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(block)) + 1):
+        yield from encode_texts(vocabulary, [texts[i] or "" for i in part], known)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary, known = _vocabulary(model_file)
-        for texts in batches:
-            texts = [t or "" for t in texts]
-            block = np.cumsum([len(t) for t in texts]) // TEXT_BLOCK
-            ids = []
-            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(block)) + 1):
-                ids += encode_texts(vocabulary, [texts[i] for i in part], known)
-            yield pd.Series(ids, dtype=object)
 
-    return docs.withColumn(ids_col, F.when(F.col(text_col).isNotNull(), encode(text_col)))
+def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "piece_ids",
+                  restored_col: str | None = None) -> DataFrame:
+    """Add the ids of each whole text as an array; null for a null text.
+
+    With ``restored_col``, also add whether the ids decode to the exact text, tested in the
+    same pass; null for a null text. Columns of these names are replaced.
+    """
+
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary, known = _vocabulary(model_file)
+        for batch in batches:
+            texts = batch.to_pylist()
+            ids, restored = [], []
+            for text, found in zip(texts, _encoded(vocabulary, known, texts)):
+                ids.append(found)
+                restored.append(restored_col is None or decode_ids(vocabulary, found.tolist()) == (text or ""))
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            values = pa.array(np.concatenate(ids) if ids else [], pa.int32())
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, values), pa.array(restored, pa.bool_())],
+                                             names=["ids", "restored"])
+
+    pieces = free_name(docs, "pieces")
+    added = {ids_col: "ids"} | ({restored_col: "restored"} if restored_col else {})
+    encoded = docs.withColumn(pieces, F.when(F.col(text_col).isNotNull(), encode(text_col)))
+    return encoded.withColumns({name: F.col(pieces)[field] for name, field in added.items()}).drop(pieces)
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:
@@ -290,6 +324,6 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids",
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its exact text."""
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(documents(spark, tables_dir).select("doc_id", "text"), model_file)
-    decoded = decode_pieces(encoded, model_file)
-    return decoded.select("doc_id", "piece_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    return encode_pieces(docs, model_file, restored_col="restored").select(
+        "doc_id", "piece_ids", F.coalesce("restored", F.lit(True)).alias("restored"))

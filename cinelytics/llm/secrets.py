@@ -33,7 +33,7 @@ MAX_CHARS_PER_TOKEN = 2.2
 # Digests (MD5, SHA-1, SHA-2 in hex), UUIDs, and names made of whole words and short numbers.
 KNOWN = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
                    r"|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-                   r"|(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]{1,4})(?:[_/+=-]+(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]{1,4}))*[_/+=-]*)")
+                   r"|(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[_/+=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*[_/+=-]*)")
 KINDS = ("assign", "access", "hex", "random")
 
 

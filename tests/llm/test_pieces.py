@@ -1,4 +1,5 @@
 import os
+import random
 
 from cinelytics.llm import pieces
 
@@ -6,38 +7,34 @@ MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = ["", "a", "  two  spaces ", " ", "née 漢字 \n\n \U0001f600 end", "The quick brown fox, 1234 jumps! " * 3, "x" * 300]
 
 
-def scores(vocabulary):
-    return dict(zip(vocabulary.piece.tolist(), vocabulary.score.tolist()))
-
-
-def best_total(vocabulary, text):
-    """Highest total score by trying every piece at every place."""
-    score = {vocabulary.texts[i]: s for i, s in scores(vocabulary).items() if i >= 0}
-    best = [0.0] + [float("-inf")] * len(text)
+def best_pieces(vocabulary, text):
+    """Ids of the best total score by trying every piece at every place; ties go to the longer last piece."""
+    known = {vocabulary.texts[i]: (s, i) for i, s in zip(vocabulary.piece.tolist(), vocabulary.score.tolist()) if i >= 0}
+    best, last = [0.0] + [float("-inf")] * len(text), [None] * (len(text) + 1)
     for end in range(1, len(text) + 1):
         for start in range(max(0, end - vocabulary.longest), end):
             part = text[start:end]
-            own = score.get(part, vocabulary.unknown_score if len(part) == 1 else None)
-            if own is not None:
-                best[end] = max(best[end], best[start] + own)
-    return best[-1]
-
-
-def total(vocabulary, text, ids):
-    known = scores(vocabulary)
-    unknown = sum(1 for c in text if c not in {vocabulary.texts[i] for i in known if i >= 0})
-    return sum(known[i] for i in ids if i in known) + unknown * vocabulary.unknown_score
-
-
-def test_words_and_chunks_reach_the_best_total():
+            score, piece = known.get(part, (vocabulary.unknown_score, pieces.UNKNOWN) if len(part) == 1 else (float("-inf"), None))
+            if best[start] + score > best[end]:
+                best[end], last[end] = best[start] + score, (start, piece)
+    found, end = [], len(text)
+    while end:
+        start, piece = last[end]
+        found = (list(vocabulary.expand(pieces.np.array([piece]), text[start:end])) if piece == pieces.UNKNOWN else [piece]) + found
+        end = start
+    return found
+
+
+def test_words_and_chunks_give_the_best_pieces():
     vocabulary = pieces.Vocabulary(MODEL)
-    for text, ids in zip(TEXTS, pieces.encode_texts(vocabulary, TEXTS)):
+    draw = random.Random(0)
+    texts = [*TEXTS, "".join(draw.choices("aaabé -\n", k=3000)), " ".join("".join(draw.choices("theinr", k=draw.randint(1, 90))) for _ in range(300))]
+    for text, ids in zip(texts, pieces.encode_texts(vocabulary, texts)):
         if text:
-            best = best_total(vocabulary, " " + text)
-            assert abs(total(vocabulary, " " + text, ids.tolist()) - best) < 1e-6
-            for chunk in (16, 24, 64):
-                chunked = pieces.encode_chunked(vocabulary, " " + text, chunk)
-                assert abs(total(vocabulary, " " + text, chunked.tolist()) - best) < 1e-6
+            expected = best_pieces(vocabulary, " " + text)
+            assert ids.tolist() == expected
+            for chunk in (16, 24, 64, 512):
+                assert pieces.encode_chunked(vocabulary, " " + text, chunk).tolist() == expected
 
 
 def test_round_trip_through_spark(spark):
@@ -46,4 +43,6 @@ def test_round_trip_through_spark(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, decoded string")
     found = pieces.decode_pieces(pieces.encode_pieces(docs, MODEL), MODEL)
     assert [r["decoded"] for r in found.orderBy("doc_id").collect()] == [r[1] for r in rows]
+    checked = pieces.encode_pieces(docs, MODEL, restored_col="decoded").orderBy("doc_id").collect()
+    assert [r["decoded"] for r in checked] == [None] + [True] * (len(rows) - 1)
     assert pieces.decode_pieces(pieces.encode_pieces(docs.limit(0), MODEL), MODEL).count() == 0

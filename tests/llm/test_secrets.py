@@ -1,4 +1,7 @@
 import os
+import random
+import re
+import time
 
 from cinelytics.llm import secrets
 
@@ -41,3 +44,55 @@ def test_redaction_keeps_rows_and_columns(spark):
     assert clean.columns == docs.columns
     assert sorted(str(r["text"]) for r in clean.collect()) == ["None", "a <secret> b", "plain"]
     assert secrets.redact_secrets(docs.limit(0), RANKS).count() == 0
+
+
+def test_many_short_parts_take_no_time(spark):
+    start = time.monotonic()
+    assert secrets.KNOWN.fullmatch("A-" * 5_000 + "12345") is None
+    assert time.monotonic() - start < 1
+    assert scan(spark, ["A-" * 5_000 + "12345", "word " * 200_000])[1]["secrets"]["spans"] == ""
+
+
+def test_patterns_match_a_character_by_character_search(spark):
+    """Random strings of the patterns' own parts, against a search that tries every start in turn."""
+    draw = random.Random(5)
+    parts = ["password", "Token", "api-key", "APIKEY", "secret", "AKIA", "AKI", ":", "=", " ", '"', "'", "a1b2c3d4e5f6", "0123456789abcdef",
+             "ABCDEF0123456789", "xyz", "é", "\n", "/", "."]
+    texts = ["".join(draw.choices(parts, k=30)) for _ in range(300)]
+    value = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
+
+    def run(text, at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+
+    def assigned(text, at):
+        for word in ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey"):
+            if word != "api-key" and text[at:at + len(word)].lower() == word:
+                rest = re.match("[\"']?\x20*[:=]\x20*[\"']?", text[at + len(word):])
+                if rest:
+                    # The value may start with characters that the separator could also take, such as '='.
+                    start = at + len(word) + rest.end()
+                    end = run(text, start, value)
+                    if end > start:
+                        return end, end - start >= 12
+        return None
+
+    def spans(text):
+        found = []
+        for kind, match in enumerate((
+                assigned,
+                lambda t, i: t[i:i + 4] == "AKIA" and (e := run(t, i + 4, set("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))) > i + 4
+                and (e, e - i >= 18),
+                lambda t, i: (e := run(t, i, set("0123456789abcdef"))) > i and (e, e - i >= 16))):
+            at = 0
+            while at < len(text):
+                hit = match(text, at)
+                if hit and hit[1]:
+                    found.append((at, kind, hit[0]))
+                at = hit[0] if hit else at + 1
+        return secrets.joined(sorted(found))
+
+    got = [r["secrets"]["base_spans"] for r in scan(spark, texts)]
+    assert got == [spans(t) for t in texts] and sum(map(bool, got)) > 100
