@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import component_roots
-from .common import documents, stored
+from .common import documents, free_name, row_key, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -159,6 +159,24 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return grouped.repartition("group").sortWithinPartitions("group").mapInPandas(link, "a long, b long")
 
 
+def _components(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, row, fingerprint, component_id, first_row) of every row.
+
+    ``row`` is ``row_key("doc_id", "text")``, and ``first_row`` that of the component's first row:
+    the one with the smallest id, nulls last.
+    """
+    keyed = docs.select("doc_id", row_key("doc_id", "text").alias("row"), "text")
+    prints = stored(with_fingerprints(keyed, shingle_words).drop("text"), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
+    distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct_fingerprints")
+    roots = component_roots(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    member = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    named = member.groupBy("root").agg(F.min("first").alias("named")).hint("rebalance")
+    components = member.join(named, "root").select(
+        "fingerprint", F.col("named.doc_id").alias("component_id"), F.col("named.row").alias("first_row")).hint("rebalance")
+    return prints.join(components, "fingerprint")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row; other columns are left out.
 
@@ -166,24 +184,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, m
     component is named by its smallest doc_id (null if all are null). Texts that are null
     or hold no words have fingerprint zero and are linked like any others.
     """
-    prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    roots = component_roots(fingerprint_links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
-    member = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = member.groupBy("root").agg(F.min("first_id").alias("component_id")).hint("rebalance")
-    components = member.join(named, "root").select("fingerprint", "component_id").hint("rebalance")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _components(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of each component's smallest doc_id, with all columns.
+    """The row of each component's smallest doc_id, with all columns.
 
-    Rows that repeat a doc_id are one document and stay or go together. Rows without an id
-    can't be told apart and all stay.
+    Every component so keeps one text, also where its ids are null or shared with other
+    texts. Rows that repeat both id and text can't be told apart and stay or go together.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti")
+    row = free_name(docs, "row")
+    components = _components(docs, shingle_words, max_bits)
+    dropped = components.where("row <> first_row").select(F.col("row").alias(row)).distinct()
+    return docs.withColumn(row, row_key("doc_id", "text")).join(dropped.hint("shuffle_hash"), row, "left_anti").select(*docs.columns)
 
 
 def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:

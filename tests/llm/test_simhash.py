@@ -81,3 +81,12 @@ def test_groups_and_removal_with_odd_rows(spark, monkeypatch):
     ids = [r["doc_id"] for r in kept.collect()]
     assert sorted(i for i in ids if i is not None) == sorted([*{expected[i] for i in prints}, 5]) and None in ids
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_each_keep_a_row(spark):
+    a, b = (" ".join(f"{w}{i}" for i in range(60)) for w in ("alpha", "beta"))
+    rows = [(3, a), (5, a), (5, b), (8, b), (8, b), (None, "gamma delta epsilon zeta eta"), (None, "one two three four five six")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([rows[0], rows[2], *rows[5:]], key=str)
