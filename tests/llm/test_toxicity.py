@@ -21,9 +21,13 @@ def made_up_texts(count, seed):
     return texts, labels
 
 
+def trained(spark, texts, labels):
+    return toxicity.train(spark.createDataFrame(list(zip(texts, labels)), "text string, toxic int"))
+
+
 def test_held_out_accuracy_and_inserted_characters(spark):
     texts, labels = made_up_texts(900, 1)
-    model = toxicity.train(texts, labels)
+    model = trained(spark, texts, labels)
     fresh, truth = made_up_texts(300, 2)
     odd = [None, "", "ta re on lis you lo-ser er mo", "ta re on lis you loooser er mo", "Q" * 30_000]
     rows = [(i, t, 1.0) for i, t in enumerate(fresh + odd)]
@@ -35,14 +39,34 @@ def test_held_out_accuracy_and_inserted_characters(spark):
     assert found[302] > np.median(found[:300][np.array(truth) == 0]) + 0.1
 
 
-def test_position_in_a_batch_changes_no_score():
+def test_position_in_a_batch_changes_no_score(spark):
     texts, labels = made_up_texts(300, 3)
-    model = toxicity.train(texts, labels)
-    together, _ = toxicity.worst_passages(texts, model.weights)
-    alone = [toxicity.worst_passages([t], model.weights)[0][0] for t in texts]
-    assert np.allclose(together, alone, atol=1e-4)
+    model = trained(spark, texts, labels)
+    together = toxicity.text_evidence(texts, model.weights, model.levels)
+    alone = [toxicity.text_evidence([t], model.weights, model.levels)[0] for t in texts]
+    assert np.allclose(together, alone, atol=1e-3)
+
+
+def test_mild_words_count_by_their_number(spark):
+    """Invented texts: sound ones hold one mild word at times, toxic ones several."""
+    draw = random.Random(7)
+    texts, labels = [], []
+    for i in range(600):
+        words = draw.choices(["the", "cat", "river", "walks", "under", "seven", "lamps", "while", "nobody", "sings"], k=60)
+        for _ in range(6 if i % 3 == 0 else i % 2):
+            words[draw.randrange(len(words))] = "gromble" + "".join(draw.choices(["r", "st", "nd", "ing", "a", "ox", "li"], k=2))
+        texts.append(" ".join(words))
+        labels.append(int(i % 3 == 0))
+    scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(texts[400:])), "doc_id long, text string"),
+                                     trained(spark, texts[:400], labels[:400]))
+    found = [r["toxicity"] >= 0.5 for r in scored.orderBy("doc_id").collect()]
+    assert np.mean(np.array(found) == np.array(labels[400:])) > 0.95
 
 
 def test_one_label_or_no_rows_gives_low_scores(spark):
-    assert toxicity.worst_passages(["loser"], toxicity.train(["a b"], [0]).weights)[0][0] == 0
-    assert toxicity.worst_passages([], toxicity.train([], []).weights)[0].size == 0
+    for texts, labels in ((["a b"], [0]), (["you loser"] * 5, [1] * 5), ([], [])):
+        model = trained(spark, texts, labels)
+        docs = spark.createDataFrame([(1, "loser"), (2, None)], "doc_id long, text string")
+        assert all(r["toxicity"] < 0.01 for r in toxicity.score_toxicity(docs, model).collect())
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert toxicity.score_toxicity(empty, model).count() == 0
