@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import strict_long
@@ -38,6 +38,28 @@ def catalog_history(movies: DataFrame, movie_uploads: DataFrame) -> DataFrame:
         F.lead(F.lit(False), 1, True).over(order).alias("is_current"))
 
 
+def _micros(moment: str) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock (zone-less) UTC timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(moment))
+
+
+def ratings_as_catalogued(ratings: DataFrame, history: DataFrame) -> DataFrame:
+    """Every ratings row with the version, title and genres that its movie had at its timestamp.
+
+    All three are null for unknown movies and before a movie's first version. Of several
+    versions that hold at once the highest counts. A version therefore holds from its own
+    start until any later version's start, which leaves at most one partner for each rating.
+    A hot movie's ratings are split by adaptive execution, as they come straight from the table.
+    """
+    later = Window.partitionBy("movieId").orderBy("version").rowsBetween(1, Window.unboundedFollowing)
+    held = history.select("movieId", "version", "title", "genres", _micros("valid_from").alias("_from"))
+    held = held.withColumn("_to", F.min("_from").over(later)).withColumnRenamed("movieId", "_movie").hint("rebalance")
+    moment = F.col("timestamp") * 1_000_000
+    holds = (F.col("movieId") == F.col("_movie")) & (F.col("_from").isNull() | (F.col("_from") <= moment)) & (
+        F.col("_to").isNull() | (F.col("_to") > moment))
+    return ratings.join(held, holds, "left").select("userId", "movieId", "rating", "timestamp", "version", "title", "genres")
+
+
 # Reference SQL (DuckDB), over views named after the tables.
 MOVIE_CATALOG_HISTORY_SQL = f"""
 WITH u AS (SELECT *, {_sql_int('movieId')} AS id FROM movie_uploads),
@@ -53,3 +75,12 @@ SELECT movieId, CAST(row_number() OVER w AS INTEGER) AS version, title, genres,
        lead(received_at) OVER w AS valid_to, lead(movieId) OVER w IS NULL AS is_current
 FROM v WINDOW w AS (PARTITION BY movieId ORDER BY upload_id, title, genres)
 """
+
+RATINGS_AS_CATALOGUED_SQL = f"""
+WITH h AS ({MOVIE_CATALOG_HISTORY_SQL}),
+r AS (SELECT *, row_number() OVER () AS n, make_timestamp(timestamp * 1000000) AS t FROM ratings)
+SELECT r.userId, r.movieId, r.rating, r.timestamp, h.version, h.title, h.genres
+FROM r LEFT JOIN h ON h.movieId = r.movieId AND (h.valid_from IS NULL OR h.valid_from <= r.t)
+  AND (h.valid_to IS NULL OR r.t < h.valid_to)
+QUALIFY row_number() OVER (PARTITION BY n ORDER BY h.version DESC) = 1
+"""

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (catalog, features, genres, graph, models, recommend, reports, similarity, sketches, stats,
-                         timeline, uploads, users)
+from ..operators import (catalog, features, genres, graph, models, recommend, reports, shifts, similarity, sketches,
+                         stats, timeline, uploads, users)
 from ..session import work_root
 from ..sources.tables import read_table
 
@@ -319,3 +319,7 @@ def movie_pairs_job(spark, tables_dir):
 
 def rating_features_as_of_job(spark, tables_dir):
     return features.rating_features_as_of(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def movie_rating_shifts_job(spark, tables_dir):
+    return shifts.movie_rating_shifts(_ratings(spark, tables_dir))

@@ -6,9 +6,14 @@ session's work root and returns the written table as read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import catalog, cleaning, recommend, versions
+from ..functions.parsing import strict_long
+from ..functions.text import clean_tag
+from ..operators import activity, catalog, cleaning, merging, recommend, search, versions
 from ..session import new_run_dir
 from ..sources.tables import read_table, stored_path
 
@@ -61,3 +66,59 @@ def next_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     recommended = _written(recommend.recommend_next(ratings, movies, split), store, "next_movies")
     print(f"precision on held-out movies: {recommend.precision(recommended, split)}")
     return recommended
+
+
+def ratings_as_catalogued_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rating with the title and genres of its time, from the stored history of the catalogue."""
+    return versions.ratings_as_catalogued(read_table(spark, tables_dir, "ratings"), movie_catalog_history_job(spark, tables_dir))
+
+
+def search_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a search index of the catalogue and look up every tag that users have given."""
+    movies, tags = (read_table(spark, tables_dir, name) for name in ("movies", "tags"))
+    index = _written(search.search_index(movies, tags), new_run_dir(spark, "store"), "search_index")
+    found = search.search(index, tags.where("tag is not null").select(clean_tag("tag").alias("phrase")))
+    return found.join(movies.select("movieId", "title"), "movieId").select("phrase", "rank", "movieId", "title", "score")
+
+
+def active_raters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of raters per day, then count the raters of each day's last week, month and year from them."""
+    summaries = activity.daily_summaries(read_table(spark, tables_dir, "ratings"))
+    return activity.active_raters(_written(summaries, new_run_dir(spark, "store"), "daily_raters"))
+
+
+def merge_duplicate_movies(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> DataFrame:
+    """Store movies, ratings, tags and links with one id per film; return a report row per film."""
+    kept = _written(merging.kept_ids(tables["movies"]), store, "merged_ids")
+    merged = {name: _written(merging.with_kept_ids(tables[name], kept), store, name) for name in ("ratings", "tags")}
+    _written(merging.merged_links(tables["links"], kept), store, "links")
+    movies = _written(merging.merged_movies(tables["movies"], kept), store, "movies")
+    return merging.merge_report(movies, kept, merged["ratings"])
+
+
+def merge_duplicate_movies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("movies", "ratings", "tags", "links")
+    return merge_duplicate_movies(spark, {n: read_table(spark, tables_dir, n) for n in names}, new_run_dir(spark, "store"))
+
+
+def erase_users(spark: SparkSession, requests: DataFrame, tables: dict[str, DataFrame], store: str) -> DataFrame:
+    """Store ``tables`` without the users in ``requests`` (userId) and report what was removed.
+
+    ``userId`` may be a number or, in raw uploads, text; text that is no valid id stays. Each
+    stored table is read back, and the job fails if it still holds a requested user.
+    Returns (table_name, rows_before, rows_erased, users_erased).
+    """
+    wanted = _written(requests.select("userId").where("userId is not null").distinct(), store, "erasure_requests")
+    reports = []
+    for name, table in tables.items():
+        user = "_user"
+        as_number = strict_long("userId") if dict(table.dtypes)["userId"] == "string" else F.col("userId")
+        marked = table.withColumn(user, as_number)
+        theirs = wanted.withColumnRenamed("userId", user)
+        left = _written(marked.join(theirs, user, "left_anti").select(*table.columns), store, name)
+        if not left.withColumn(user, as_number).join(theirs, user, "left_semi").isEmpty():
+            raise RuntimeError(f"{name} still holds users who asked to be erased")
+        erased = marked.join(theirs, user, "left_semi").agg(F.count("*").alias("rows_erased"), F.count_distinct(user).alias("users_erased"))
+        reports.append(erased.select(F.lit(name).alias("table_name"), (F.col("rows_erased") + left.count()).alias("rows_before"),
+                                     "rows_erased", "users_erased"))
+    return reduce(DataFrame.unionByName, reports)

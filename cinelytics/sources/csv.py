@@ -8,6 +8,7 @@ header name, not by position.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -21,6 +22,9 @@ from ..schemas import TableSpec
 # an unquoted empty field reads as NULL and a quoted empty field as ''.
 _NULL_MARK = "\u0000"
 
+# Files whose first line is read at the same time.
+HEADER_READERS = 16
+
 _DIALECT = {
     "header": "true",
     "sep": ",",
@@ -39,15 +43,30 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a file that isn't empty, unpacked by its name's ending as Spark's readers do."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        unpacked = codec.createInputStream(stream) if codec else stream
+        lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(unpacked, "UTF-8"))
+        while (line := lines.readLine()) == "":
+            pass
+        return line
+    finally:
+        stream.close()
+
+
 def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """{first line: files that start with it}; only one line per file reaches the driver."""
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value",
-                                         F.col("_metadata.file_block_start").alias("start"),
-                                         F.monotonically_increasing_id().alias("at"))
-    first = lines.where("start = 0 and value <> ''").groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    """{first line: files that start with it}, reading only the start of each file, several files at a time."""
+    files = sorted(spark.read.text(path).inputFiles())
     found: dict[str, list[str]] = {}
-    for row in first.orderBy("file").collect():
-        found.setdefault(row["header"], []).append(unquote(row["file"]))
+    with ThreadPoolExecutor(HEADER_READERS) as readers:
+        for file, header in zip(files, readers.map(lambda file: _first_line(spark, file), files)):
+            if header is not None:
+                found.setdefault(header, []).append(unquote(file))
     return found
 
 
