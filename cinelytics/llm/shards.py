@@ -99,14 +99,39 @@ def write_shards(sequences: DataFrame, path: str, key: int = 0, shard_sequences:
     # One row per task that cut sequences, so small enough to broadcast.
     placed = sequences.join(F.broadcast(parts.select("part", before.alias("before"))), "part").withColumn(
         "slot", slot(F.col("before") + F.col("at"))).withColumn("shard", F.expr(f"slot div {shard_sequences}"))
-    shards = max(1, -(-size // shard_sequences))
-    (placed.select("shard", "slot", "ids").repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+    # The session sets the number of partitions; each writes its range of shards one after another.
+    (placed.select("shard", "slot", "ids").repartitionByRange("shard").sortWithinPartitions("shard", "slot")
      .select(F.col("ids").cast("string"), "shard").write.partitionBy("shard").option("lineSep", RECORD_END).text(path))
     stride = F.lit(sequence_ids * ID_TYPE.itemsize + len(RECORD_END))
     return placed.select("slot", "shard", (F.col("slot") % shard_sequences * stride).alias("byte_start"), "n_ids",
                          "ids_crc32")
 
 
+def read_shards(spark: SparkSession, path: str, first_slot: int = 0, shard_sequences: int = SHARD_SEQUENCES,
+                sequence_ids: int = SEQUENCE_IDS) -> DataFrame:
+    """(slot, ids) of all sequences from ``first_slot`` on, as ``write_shards`` wrote them with the same sizes.
+
+    Earlier shards aren't opened, so training can resume at any step. ``ids`` has ``sequence_ids`` numbers,
+    zeros at the end of a sequence that was filled up. Each shard's rows come in order.
+    """
+    stride = sequence_ids * ID_TYPE.itemsize + len(RECORD_END)
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
+                table = np.frombuffer(content.as_buffer(), dtype=np.uint8).reshape(-1, stride)
+                slots = shard * shard_sequences + np.arange(len(table))
+                table, slots = table[slots >= first_slot], slots[slots >= first_slot]
+                ids = np.ascontiguousarray(table[:, :-len(RECORD_END)]).view(ID_TYPE).astype(np.int32)
+                ends = np.arange(len(ids) + 1, dtype=np.int32) * sequence_ids
+                yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(ids.ravel()))],
+                                                 names=["slot", "ids"])
+
+    files = spark.read.format("binaryFile").load(path)
+    return files.where(F.col("shard") >= first_slot // shard_sequences).select("shard", "content").mapInArrow(
+        records, "slot long, ids array<int>")
+
+
 def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenise all documents, write them as shards in training order, and list every sequence's place."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")

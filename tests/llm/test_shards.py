@@ -32,6 +32,11 @@ def test_shards_hold_all_ids_at_their_slots(spark):
             record = file.read(128)
         assert zlib.crc32(record) == r["ids_crc32"] and r["byte_start"] == r["slot"] % 10 * 130
         ids += np.frombuffer(record, "<u2")[:r["n_ids"]].tolist()
+    crc = {r["slot"]: r["ids_crc32"] for r in places}
+    for first in (0, 37, len(places) - 1, len(places)):  # reading on from the middle of a shard, the last step, and the end
+        rest = shards.read_shards(spark, path, first, shard_sequences=10, sequence_ids=64).collect()
+        assert {r["slot"]: zlib.crc32(np.array(r["ids"], "<u2").tobytes()) for r in rest} == {
+            s: c for s, c in crc.items() if s >= first}
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = [i for t in texts for i in [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]]
     assert sorted(ids) == sorted(expected)
