@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,3 +55,11 @@ def in_blocks(df: DataFrame, rows: int, name: str) -> Iterator[DataFrame]:
     dealt = stored(df.repartition(blocks).withColumn(block, F.spark_partition_id()), name)
     for row in dealt.select(block).distinct().orderBy(block).collect():
         yield dealt.where(F.col(block) == row[0]).drop(block)
+
+
+def vector_matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
+    """One row per vector of whole numbers, at least ``width`` wide; shorter ones are filled up with zeros."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    matrix = np.zeros((len(lengths), max(width, max(lengths, default=0))), dtype=np.int64)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
+    return matrix

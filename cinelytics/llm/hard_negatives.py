@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import top_k_per_group
 from ..session import new_run_dir
-from .common import in_blocks, stored
+from .common import in_blocks, stored, vector_matrix
 
 SCALE = 256
 POSITIVES = 5
@@ -109,14 +109,6 @@ class Anchors(NamedTuple):
     high: np.ndarray
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """One row per vector; shorter ones are filled up with zeros."""
-    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
-    matrix = np.zeros((len(lengths), max(lengths, default=0)), dtype=np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
-    return matrix
-
-
 def _scores(anchors: np.ndarray, rows: np.ndarray) -> np.ndarray:
     width = max(anchors.shape[1], rows.shape[1])
     wide = [np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (anchors, rows)]
@@ -158,7 +150,7 @@ def _searched(rows: DataFrame, anchors: Anchors, owners: int, size: int, tile: C
         for batch in batches:
             for at in range(0, batch.num_rows, TILE_ROWS):
                 part = batch.slice(at, TILE_ROWS)
-                tile(heaps, shared.value, part["vec_id"].to_numpy(), part["label"].to_numpy(), _matrix(part["vector"]))
+                tile(heaps, shared.value, part["vec_id"].to_numpy(), part["label"].to_numpy(), vector_matrix(part["vector"]))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in (heaps.owner, heaps.score, heaps.id)],
                                          names=["owner", "score", "id"])
 
@@ -199,7 +191,7 @@ def mine_hard_negatives(anchors: DataFrame, rows: DataFrame, positives: int = PO
         table = block.toArrow().combine_chunks()
         ids, labels = (table[c].to_numpy() for c in ("vec_id", "label"))
         none = np.empty(0, dtype=np.int64)
-        own = Anchors(ids, labels, _matrix(table["vector"].combine_chunks()), none, none, none)
+        own = Anchors(ids, labels, vector_matrix(table["vector"].combine_chunks()), none, none, none)
         best = _searched(rows, own, len(ids), positives, _positives).toPandas().sort_values(["owner", "rank"])
         anchor, score = best["owner"].to_numpy(dtype=np.int64), best["score"].to_numpy(dtype=np.int64)
         own = own._replace(anchor=anchor, low=-(-window[0] * score // 100), high=window[1] * score // 100)

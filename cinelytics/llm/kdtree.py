@@ -1,101 +1,110 @@
 """Exact top-k search by inner product with one KD-tree per shard of the vectors."""
 
+from __future__ import annotations
+
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ranking import top_k_per_group
+from ..session import new_run_dir
 from ..sources.tables import read_table
+from .common import in_blocks, stored, vector_matrix
 
-LEAF_SIZE = 64
-SHARD_ROWS = 8192
-QUERY_BLOCK = 4096
+LEAF_SIZE = 256
+SHARD_ROWS = 16_384
+QUERY_BLOCK = 16_384
 SCALE = 256
 TOP = 5
 QUERY_STEP = 50
+FOUND = "query_id long, rank int, vec_id long, score long"
 
 
 class KDTree:
     """Median splits along the widest side; every node keeps the tight box of its points."""
 
     def __init__(self, points: np.ndarray, ids: np.ndarray):
-        self.points, self.ids = points, ids
-        self.low, self.high, self.children, self.members = [], [], [], []
-        self._grow(np.arange(len(points)))
+        self.low, self.high, self.children, self.span = [], [], [], []
+        order = np.arange(len(points))
+        self._grow(points, order, 0, len(points))
+        # The points of a leaf lie side by side.
+        self.points, self.ids = points[order], ids[order]
         self.low, self.high = np.array(self.low), np.array(self.high)
 
-    def _grow(self, rows: np.ndarray) -> int:
-        node, inside = len(self.low), self.points[rows]
+    def _grow(self, points: np.ndarray, order: np.ndarray, start: int, stop: int) -> int:
+        node, rows = len(self.low), order[start:stop]
+        inside = points[rows]
         self.low.append(inside.min(axis=0))
         self.high.append(inside.max(axis=0))
         self.children.append(None)
-        self.members.append(rows)
+        self.span.append(slice(start, stop))
         if len(rows) > LEAF_SIZE:
-            side = int(np.argmax(self.high[node] - self.low[node]))
-            order = np.argpartition(inside[:, side], len(rows) // 2)
             half = len(rows) // 2
-            self.children[node] = (self._grow(rows[order[:half]]), self._grow(rows[order[half:]]))
-            self.members[node] = None
+            side = int(np.argmax(self.high[node] - self.low[node]))
+            order[start:stop] = rows[np.argpartition(inside[:, side], half)]
+            self.children[node] = (self._grow(points, order, start, start + half),
+                                   self._grow(points, order, start + half, stop))
         return node
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The largest inner product that each query could reach in each node's box."""
         return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
 
-    def search(self, query: np.ndarray, own_id: int, bounds: np.ndarray, k: int, floor) -> list[tuple]:
-        """Up to k best (score, -id), best box first, skipping boxes below ``floor`` or the kth score so far."""
-        best: list[tuple] = []
+    def search(self, query: np.ndarray, own_id: int, bounds: np.ndarray, best: list[tuple], k: int) -> list[tuple]:
+        """``best``, up to k pairs (-score, id) in order, after this tree's points had their chance.
+
+        Boxes are opened best first, until none can reach the kth score so far.
+        """
         queue = [(-bounds[0], 0)]
         while queue:
-            bound, node = heapq.heappop(queue)
-            if -bound < (max(floor, best[0][0]) if len(best) == k else floor):
+            reach, node = heapq.heappop(queue)
+            if len(best) == k and reach > best[-1][0]:
                 break
             if self.children[node]:
                 for child in self.children[node]:
                     heapq.heappush(queue, (-bounds[child], child))
                 continue
-            rows = self.members[node]
-            scores = self.points[rows] @ query
-            least = max(floor, best[0][0]) if len(best) == k else floor
-            for at in np.flatnonzero(scores >= least):
-                vec_id = int(self.ids[rows[at]])
-                if vec_id != own_id:
-                    entry = (scores[at], -vec_id)
-                    if len(best) < k:
-                        heapq.heappush(best, entry)
-                    elif entry > best[0]:
-                        heapq.heapreplace(best, entry)
+            ids, scores = self.ids[self.span[node]], self.points[self.span[node]] @ query
+            fits = ids != own_id
+            if len(best) == k:
+                fits &= scores >= -best[-1][0]
+            if fits.any():
+                best = heapq.nsmallest(k, best + list(zip((-scores[fits]).tolist(), ids[fits].tolist())))
         return best
 
 
-def _matrix(vectors: pd.Series) -> np.ndarray:
-    """Whole numbers as doubles while every inner product stays exact, else as Python integers."""
-    points = np.array(vectors.tolist(), dtype=np.float64)
-    if points.size and np.abs(points).max() ** 2 * points.shape[1] >= 2**53:
-        return points.astype(np.int64).astype(object)
-    return points
+def _exact(points: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both as doubles while every inner product stays exact, else as Python integers."""
+    queries = np.pad(queries, ((0, 0), (0, points.shape[1] - queries.shape[1])))
+    largest = [int(np.abs(side).max(initial=0)) for side in (points, queries)]
+    kind = np.float64 if largest[0] * largest[1] * points.shape[1] < 2**53 else object
+    return points.astype(kind), queries.astype(kind)
 
 
-def _search_shard(k: int):
-    def search(key: tuple, queries: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(queries) and len(shard):
-            tree = KDTree(_matrix(shard["vector"]), shard["vec_id"].to_numpy())
-            points = _matrix(queries["vector"])
-            bounds = tree.bounds(points)
-            floors = queries["floor"].fillna(-np.inf)
-            for query_id, query, bound, floor in zip(queries["query_id"], points, bounds, floors):
-                found += [(query_id, -minus_id, int(score))
-                          for score, minus_id in tree.search(query, query_id, bound, k, floor)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
-    return search
+def _searched(vectors: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int, shard_rows: int) -> DataFrame:
+    """(query_id, rank, vec_id, score) of one block of queries against all vectors."""
+    shared = vectors.sparkSession.sparkContext.broadcast((ids, queries))
 
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, queries = shared.value
+        best: list[list[tuple]] = [[] for _ in ids]
+        for batch in batches:
+            for at in range(0, batch.num_rows, shard_rows):
+                shard = batch.slice(at, shard_rows)
+                points, asked = _exact(vector_matrix(shard["vector"], queries.shape[1]), queries)
+                tree = KDTree(points, shard["vec_id"].to_numpy())
+                for n, bounds in enumerate(tree.bounds(asked)):
+                    best[n] = tree.search(asked[n], ids[n], bounds, best[n], k)
+        found = [(int(query_id), vec_id, -int(minus)) for query_id, own in zip(ids, best) for minus, vec_id in own]
+        columns = zip(*found) if found else ([], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
-def _best(found: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    found = vectors.mapInArrow(search, "query_id long, vec_id long, score long")
+    return top_k_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
 
 
 def top_k_inner_product(queries: DataFrame, vectors: DataFrame, k: int, shard_rows: int = SHARD_ROWS,
@@ -103,36 +112,26 @@ def top_k_inner_product(queries: DataFrame, vectors: DataFrame, k: int, shard_ro
     """The ``k`` vectors with the largest integer inner product for every query.
 
     ``queries`` has (query_id, vector) and ``vectors`` (vec_id, vector), whole numbers in
-    arrays of one length. A vector with the query's own id is no candidate; ties go to the
-    smaller id. Returns (query_id, rank, vec_id, score), fewer than ``k`` rows where fewer
-    candidates exist. Other columns of the inputs are left out.
-
-    Vectors are dealt into shards of about ``shard_rows`` and queries into blocks of about
-    ``query_block``; each task searches one shard for one block, so no task and no
-    broadcast grows with the data. The first pass searches one shard per query; its kth
-    score goes with the query into the other shards and closes most of their boxes early.
+    arrays without nulls; shorter ones count as filled up with zeros. A vector with the query's
+    own id is no candidate; ties go to the smaller id. Returns (query_id, rank, vec_id, score),
+    fewer than ``k`` rows where fewer candidates exist. Other columns of the inputs are left out.
+    A query id that repeats is asked once, with its smallest vector. Rows of ``vectors`` that
+    repeat an id are candidates one by one, so such an id can take several ranks.
+
+    Queries are broadcast in blocks of about ``query_block``. Each task reads its part of the
+    vectors once per block, builds a tree for every ``shard_rows`` of them or fewer, and takes each
+    query's kth score from tree to tree, so vectors are never copied or shuffled.
     """
-    shards = max(1, -(-vectors.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // query_block))
-    search = _search_shard(k)
-    dealt = vectors.select("vec_id", F.col("vector").alias("vector"), F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"))
-    every_block = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = queries.select("query_id", F.col("vector").alias("vector"), F.pmod(F.xxhash64("query_id"), F.lit(shards)).alias("home"),
-                           F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"))
-
-    def searched(asked: DataFrame) -> DataFrame:
-        return (asked.groupBy("shard", "block").cogroup(every_block.groupBy("shard", "block"))
-                .applyInPandas(search, "query_id long, vec_id long, score long"))
-
-    first = searched(asked.withColumn("shard", F.col("home")).withColumn("floor", F.lit(None).cast("double")))
-    if shards == 1:
-        return _best(first, k).select("query_id", "rank", "vec_id", "score")
-    floors = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").cast("double").alias("kth"))
-    floors = floors.select("query_id", F.when(F.col("n") >= k, F.col("kth")).alias("floor"))
-    others = (asked.join(floors, "query_id", "left")
-              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-              .where("shard <> home"))
-    return _best(first.unionByName(searched(others)), k).select("query_id", "rank", "vec_id", "score")
+    spark = vectors.sparkSession
+    vectors = stored(vectors.select("vec_id", "vector"), "search_vectors")
+    results = f"{new_run_dir(spark, 'top_k')}/found"
+    spark.createDataFrame([], FOUND).write.parquet(results)
+    asked = queries.groupBy("query_id").agg(F.min("vector").alias("vector"))
+    for block in in_blocks(asked, query_block, "queries"):
+        table = block.toArrow().combine_chunks()
+        found = _searched(vectors, table["query_id"].to_numpy(), vector_matrix(table["vector"].combine_chunks()), k, shard_rows)
+        found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score").write.mode("append").parquet(results)
+    return spark.read.schema(FOUND).parquet(results)
 
 
 def whole_vectors(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:

@@ -31,3 +31,11 @@ def test_few_rows_and_large_numbers(spark):
     score = (256 * 10**6) ** 2 + 256 * 3 * 256 * 2
     assert found == {(0, 1, 50, score), (50, 1, 0, score)}
     assert kdtree.top_k_inner_product(queries.limit(0), whole.limit(0), 5).count() == 0
+
+
+def test_repeated_rows_and_lengths(spark):
+    rows = [(1, [5, 1]), (1, [4, 1]), (2, [3, 0]), (2, [3, 0]), (3, [1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    queries = spark.createDataFrame([(1, [5, 1]), (1, [4, 1]), (7, [0, 2, 9])], "query_id long, vector array<long>")
+    found = {tuple(r) for r in kdtree.top_k_inner_product(queries, vectors, 3, shard_rows=2).collect()}
+    assert found == {(1, 1, 2, 12), (1, 2, 2, 12), (1, 3, 3, 4), (7, 1, 1, 2), (7, 2, 1, 2), (7, 3, 2, 0)}
