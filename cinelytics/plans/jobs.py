@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import (catalog, features, genres, graph, models, recommend, reports, shifts, similarity, sketches,
-                         stats, timeline, uploads, users)
+from ..operators import (catalog, favourites, features, genres, graph, matching, models, recommend, reports, shifts,
+                         similarity, sketches, stats, timeline, uploads, users)
 from ..session import work_root
 from ..sources.tables import read_table
 
@@ -323,3 +323,12 @@ def rating_features_as_of_job(spark, tables_dir):
 
 def movie_rating_shifts_job(spark, tables_dir):
     return shifts.movie_rating_shifts(_ratings(spark, tables_dir))
+
+
+def favourite_movie_sets_job(spark, tables_dir):
+    work_root(spark)
+    return favourites.favourite_sets(_ratings(spark, tables_dir), _movies(spark, tables_dir))
+
+
+def match_uploaded_titles_job(spark, tables_dir):
+    return matching.match_titles(read_table(spark, tables_dir, "movie_uploads"), _movies(spark, tables_dir))
