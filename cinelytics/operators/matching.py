@@ -63,7 +63,7 @@ def match_titles(uploads: DataFrame, movies: DataFrame) -> DataFrame:
                 .withColumn("edits", F.expr(f"int(length div {CHARACTERS_PER_EDIT})")).where("edits > 0"))
     close = (_uploaded_segments(misspelt).join(_catalogue_segments(catalogue), ["edits", "part", "segment"])
              .where("abs(length(movie_name) - length) <= edits")
-             .withColumn("distance", F.expr("levenshtein(name, movie_name)")).where("distance <= edits")
+             .withColumn("distance", F.expr("levenshtein(name, movie_name, edits)")).where("distance >= 0")
              .groupBy("name").agg(F.min(F.struct("distance", "movie")).alias("match")))
     return given.join(same.unionByName(close), "name", "left").select(
         "upload_id", "line_no", "uploaded_title", F.col("match.movie.movieId").alias("match_id"),
