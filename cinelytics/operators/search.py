@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import TITLE_WORD, title_words
+from ..session import work_root
 from .ranking import top_k_per_group
 
 # BM25's usual constants: how soon repeats stop counting, and how much a text's length matters.
 SATURATION, LENGTH_SHARE = 1.2, 0.75
 # Room for rounding where sums of scores are compared.
 TOLERANCE = 1e-8
+# Movies and phrases that one task compares, about.
+MOVIE_BLOCK, PHRASE_BLOCK = 16_384, 32_768
 
 
 def search_index(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -35,27 +42,64 @@ def search_index(movies: DataFrame, tags: DataFrame) -> DataFrame:
             .select("word", "movieId", (rarity * (SATURATION + 1) * F.col("f") / (F.col("f") + norm)).alias("score")))
 
 
+def best_of_block(k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function of some movies' index entries and some phrases: the ``k`` best of these movies for each phrase."""
+    def best(entries: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
+        movies, at = np.unique(entries["movieId"].to_numpy(), return_inverse=True)
+        scores = entries["score"].to_numpy()
+        holders = {word: (at[rows], scores[rows]) for word, rows in entries.groupby("word").indices.items()}
+        found = []
+        for phrase, words, floor in zip(phrases["id"], phrases["words"], phrases["floor"]):
+            total = np.zeros(len(movies))
+            for word in words:
+                if word in holders:
+                    places, added = holders[word]
+                    total[places] += added
+            able = np.flatnonzero((total > 0) & (total >= floor - TOLERANCE))
+            score = total[able].round(9)
+            if len(able) > k:
+                able, score = (x[score >= np.partition(score, -k)[-k]] for x in (able, score))
+                first = np.lexsort((movies[able], -score))[:k]
+                able, score = able[first], score[first]
+            found.append(pd.DataFrame({"id": phrase, "movieId": movies[able], "score": score}))
+        return pd.concat(found) if found else pd.DataFrame({"id": [], "movieId": [], "score": []})
+    return best
+
+
 def search(index: DataFrame, phrases: DataFrame, k: int = 10) -> DataFrame:
     """(phrase, rank, movieId, score): the ``k`` best movies for each distinct ``phrase``, ties to the lower id.
 
-    ``index`` comes from ``search_index`` and should be stored, as it is read three times.
+    ``index`` comes from ``search_index`` and should be stored, as it is read several times.
     The best movies of each single word give a score that a phrase's k-th movie reaches at
-    least. An entry of the index then only takes part if its movie could still reach
-    that with the highest scores of the phrase's other words, so common words bring in few movies.
+    least. Movies are then scored in blocks, and a block hands on no more than its ``k`` best
+    for a phrase that reach that, so common words cost time but hardly any shuffled rows.
     """
-    asked = phrases.select("phrase").distinct().select("phrase", F.explode(title_words("phrase")).alias("word"))
-    highest = index.groupBy("word").agg(F.max("score").alias("most"))
-    others = F.sum("most").over(Window.partitionBy("phrase")) - F.col("most")
-    terms = asked.join(highest, "word").withColumn("others", others)
+    work_root(index.sparkSession)
+    asked = (phrases.select("phrase").distinct().select("phrase", title_words("phrase").alias("words"))
+             .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+    terms = asked.select("id", F.explode("words").alias("word"))
     leaders = top_k_per_group(index, ["word"], [F.desc("score"), F.asc("movieId")], k).drop("rank")
-    partial = terms.join(leaders, "word").groupBy("phrase", "movieId").agg(F.sum("score").alias("score"))
-    reached = (top_k_per_group(partial, ["phrase"], [F.desc("score"), F.asc("movieId")], k)
-               .where(F.col("rank") == k).select("phrase", F.col("score").alias("floor")))
-    able = F.col("score") + F.col("others") >= F.coalesce("floor", F.lit(0.0)) - TOLERANCE
-    scored = (terms.join(reached, "phrase", "left").hint("rebalance").join(index, "word").where(able)
-              .groupBy("phrase", "movieId").agg(F.round(F.sum("score"), 9).alias("score")))
-    ranked = top_k_per_group(scored, ["phrase"], [F.desc("score"), F.asc("movieId")], k)
-    return ranked.select("phrase", F.col("rank").cast("int").alias("rank"), "movieId", "score")
+    partial = terms.join(leaders, "word").groupBy("id", "movieId").agg(F.sum("score").alias("score"))
+    reached = (top_k_per_group(partial, ["id"], [F.desc("score"), F.asc("movieId")], k)
+               .where(F.col("rank") == k).select("id", F.col("score").alias("floor")))
+    movie_blocks = 1 + index.select("movieId").distinct().count() // MOVIE_BLOCK
+    phrase_blocks = 1 + asked.count() // PHRASE_BLOCK
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def block(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+
+    entries = (index.join(terms.select("word").distinct(), "word", "left_semi")
+               .select("word", "movieId", "score", block("movieId", movie_blocks).alias("movies"), every(phrase_blocks).alias("phrases")))
+    wanted = (asked.join(reached, "id", "left")
+              .select("id", "words", F.coalesce("floor", F.lit(0.0)).alias("floor"),
+                      block("id", phrase_blocks).alias("phrases"), every(movie_blocks).alias("movies")))
+    scored = (entries.groupBy("movies", "phrases").cogroup(wanted.groupBy("movies", "phrases"))
+              .applyInPandas(best_of_block(k), "id long, movieId long, score double"))
+    ranked = top_k_per_group(scored, ["id"], [F.desc("score"), F.asc("movieId")], k)
+    return ranked.join(asked.select("id", "phrase"), "id").select("phrase", F.col("rank").cast("int").alias("rank"), "movieId", "score")
 
 
 # Reference SQL (DuckDB), over views named after the tables.

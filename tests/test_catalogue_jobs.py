@@ -170,3 +170,16 @@ def test_search_prunes_no_winner(spark):
         expected += [(phrase, rank, m) for rank, (_, m) in enumerate(best, 1)]
     got = [tuple(r)[:3] for r in search.search(index, phrases, k=3).collect()]
     assert sorted(got) == sorted(expected) and len(got) == 9
+
+
+def test_search_agrees_for_any_size_of_blocks(spark, monkeypatch):
+    # Made-up titles; many movies tie, so the order among them matters too.
+    movies = spark.createDataFrame([(i, f"red {'blue' * (i % 2)} {'green' * (i % 3)}") for i in range(40)], "movieId long, title string")
+    tags = spark.createDataFrame([(7, "red blue")], "movieId long, tag string")
+    index = search.search_index(movies, tags).cache()
+    phrases = spark.createDataFrame([("red",), ("blue red",), ("green blue",), ("none",)], "phrase string")
+    whole = sorted(map(tuple, search.search(index, phrases, k=4).collect()))
+    monkeypatch.setattr(search, "MOVIE_BLOCK", 7)
+    monkeypatch.setattr(search, "PHRASE_BLOCK", 2)
+    assert sorted(map(tuple, search.search(index, phrases, k=4).collect())) == whole
+    assert len(whole) == 12
