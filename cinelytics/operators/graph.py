@@ -14,6 +14,8 @@ from ..session import work_root
 from .components import component_roots
 
 DAMPING = 0.85
+# Neighbours in one list, about; a node with more has several.
+LIST_LENGTH = 10_000
 
 
 def rating_edges(ratings: DataFrame) -> DataFrame:
@@ -21,59 +23,55 @@ def rating_edges(ratings: DataFrame) -> DataFrame:
     return ratings.select("userId", "movieId").distinct()
 
 
-def _directed_links(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge as (st, s, dt, d): source and destination type and id."""
-    forward = edges.select(F.lit(0).alias("st"), F.col("userId").alias("s"),
-                           F.lit(1).alias("dt"), F.col("movieId").alias("d"))
-    backward = edges.select(F.lit(1).alias("st"), F.col("movieId").alias("s"),
-                            F.lit(0).alias("dt"), F.col("userId").alias("d"))
-    return forward.unionByName(backward)
+def _neighbours(edges: DataFrame, node: str, other: str) -> DataFrame:
+    """(node, degree, others): the neighbours of every node, in several lists if there are very many."""
+    degree = edges.groupBy(node).agg(F.count("*").alias("degree"))
+    part = F.pmod(F.xxhash64(other), F.ceil(F.col("degree") / LIST_LENGTH))
+    return (edges.join(degree.hint("rebalance"), node).groupBy(node, "degree", part.alias("part"))
+            .agg(F.collect_list(other).alias("others")).drop("part").checkpoint())
 
 
-def pagerank(ratings: DataFrame, damping: float = DAMPING, tol: float = 1e-8,
-             max_iter: int = 1000, check_every: int = 10) -> DataFrame:
+def pagerank(ratings: DataFrame, damping: float = DAMPING, tol: float = 1e-8, max_iter: int = 1000) -> DataFrame:
     """PageRank with uniform teleport over users and movies together.
 
     rank(v) = (1-d)/N + d * sum over neighbours w of rank(w)/degree(w). Every
-    node has an edge, so no mass dangles and ranks sum to 1. Links carry the
-    weight 1/degree(source); each iteration is one join with the rank table,
-    which adaptive execution splits for a hot node, and one aggregation by
-    destination. The start is the degree-proportional walk distribution mixed
-    with the teleport, close to the answer on undirected graphs. Every
-    ``check_every`` iterations the largest relative change is measured and the
-    loop stops below ``tol``.
+    node has an edge, so no mass dangles and ranks sum to 1. Users' ranks follow
+    from movies' alone and the other way round, so each iteration passes ranks
+    to the movies and back, over stored lists of neighbours. What all users and
+    all movies have together follows from their numbers; the start shares it out
+    by degree, so only differences within each side are left to settle. The
+    loop stops when no user's rank changes by more than ``tol``, relatively.
     """
-    spark = ratings.sparkSession
-    work_root(spark)
-    links = _directed_links(rating_edges(ratings))
-    degree = links.groupBy("st", "s").agg(F.count("*").alias("deg")).checkpoint()
-    n = degree.count()
-    total = degree.agg(F.sum("deg")).first()[0]
-    weighted = (links.join(degree, ["st", "s"]).select("st", "s", "dt", "d", (1.0 / F.col("deg")).alias("w")).checkpoint())
-    teleport = (1.0 - damping) / n
-    rank = degree.select(F.col("st").alias("t"), F.col("s").alias("id"),
-                         (F.lit(teleport) + F.lit(damping) * F.col("deg") / F.lit(total)).alias("rank")).checkpoint()
-
-    def step(current: DataFrame) -> DataFrame:
-        sums = (weighted.join(current.hint("rebalance"), (F.col("st") == F.col("t")) & (F.col("s") == F.col("id")))
-                .groupBy("dt", "d").agg(F.sum(F.col("rank") * F.col("w")).alias("x")))
-        return sums.select(F.col("dt").alias("t"), F.col("d").alias("id"),
-                           (F.lit(teleport) + F.lit(damping) * F.col("x")).alias("rank"))
-
-    for i in range(1, max_iter + 1):
-        if i % check_every:
-            rank = step(rank)
-            continue
-        before = rank.checkpoint()
-        rank = step(before).checkpoint()
-        change = (rank.join(before.withColumnRenamed("rank", "old"), ["t", "id"])
+    work_root(ratings.sparkSession)
+    edges = rating_edges(ratings).checkpoint()
+    of_user, of_movie = _neighbours(edges, "userId", "movieId"), _neighbours(edges, "movieId", "userId")
+    degrees = of_user.select("userId", "degree").distinct()
+    users, links = degrees.agg(F.count("*"), F.sum("degree")).first()
+    if not users:
+        return edges.select(F.lit("user").alias("node_type"), F.col("userId").alias("node_id"), F.lit(0.0).alias("rank"))
+    movies = of_movie.select("movieId").distinct().count()
+    teleport = (1.0 - damping) / (users + movies)
+    on_movies = teleport * (movies + damping * users) / (1.0 - damping ** 2)
+
+    def passed(lists: DataFrame, ranks: DataFrame, node: str, other: str) -> DataFrame:
+        """(other, rank) from the ranks of the nodes on the other side."""
+        return (lists.join(ranks.hint("rebalance"), node)
+                .select(F.explode("others").alias(other), (F.col("rank") / F.col("degree")).alias("x"))
+                .groupBy(other).agg((F.lit(teleport) + F.lit(damping) * F.sum("x")).alias("rank")))
+
+    rank = degrees.select("userId", (F.lit(teleport) + F.lit(damping * on_movies / links) * F.col("degree")).alias("rank")).checkpoint()
+    for _ in range(max_iter):
+        before, movie_rank = rank, passed(of_user, rank, "userId", "movieId")
+        rank = passed(of_movie, movie_rank, "movieId", "userId").checkpoint()
+        change = (rank.join(before.withColumnRenamed("rank", "old"), "userId")
                   .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0])
         if change < tol:
             break
     else:
         raise RuntimeError(f"ranks did not settle in {max_iter} iterations")
-    return rank.select(F.when(F.col("t") == 0, F.lit("user")).otherwise(F.lit("movie")).alias("node_type"),
-                       F.col("id").alias("node_id"), "rank")
+    return (rank.select(F.lit("user").alias("node_type"), F.col("userId").alias("node_id"), "rank")
+            .unionByName(passed(of_user, rank, "userId", "movieId")
+                         .select(F.lit("movie").alias("node_type"), F.col("movieId").alias("node_id"), "rank")))
 
 
 def connected_components(ratings: DataFrame) -> DataFrame:

@@ -35,6 +35,10 @@ def test_pagerank_is_the_fixed_point(ratings):
     assert worst < 1e-6
 
 
+def test_pagerank_settles_in_few_iterations(ratings):
+    assert graph.pagerank(ratings, max_iter=30).count() > 0
+
+
 def test_components_match_union_find(spark):
     # Made-up graph: two islands and a movie rated by one user only.
     pairs = [(1, 10), (2, 10), (2, 11), (3, 12), (4, 12), (4, 13), (5, 14), (1, 11)]
