@@ -1,6 +1,7 @@
 """Jobs over the catalogue without reference SQL, against plain Python versions."""
 
 import re
+import time
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -140,6 +141,24 @@ def test_periods_match_every_split():
             assert best_periods(*columns) == min(costs)[2]
 
 
+def test_long_histories_are_split_in_little_time():
+    """Ends that cannot be best any more are dropped, so the time does not grow with the square of the days."""
+    stars = np.random.default_rng(2).integers(1, 11, 60_000) / 2
+    began = time.process_time()
+    assert best_periods(np.ones(len(stars)), stars, stars**2)[0] == 0
+    assert time.process_time() - began < 8
+
+
+def test_periods_of_many_movies_stay_apart(spark):
+    day = 86400
+    rows = [(u, movie, 1.0 if d < movie else 5.0, d * day) for movie in range(1, 40) for d in range(50) for u in range(2)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long").coalesce(1)
+    found = {(r.movieId, r.first_day.toordinal() - 719163, r.last_day.toordinal() - 719163, r.num_ratings, r.avg_rating, r["shift"])
+             for r in movie_rating_shifts(ratings).collect()}
+    assert found == {row for movie in range(1, 40) for row in (
+        (movie, 0, movie - 1, 2 * movie, 1.0, None), (movie, movie, 49, 2 * (50 - movie), 5.0, 4.0))}
+
+
 def test_constant_ratings_and_odd_values_make_one_period(spark):
     day = 86400
     ratings = spark.createDataFrame([(u, 1, 4.0, u * 9 * day) for u in range(30)] + [(1, 1, 7.25, 0), (1, 2, -1.0, 0)],
