@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import new_run_dir
+from ..session import new_run_dir, shuffles_removed_early
 from .common import documents, stored
 from .tokens import tiktoken_encoding, token_ids
 
@@ -25,6 +25,8 @@ ID_TYPE = np.dtype("<u2")
 # A zero id closes each record: Spark's text writer puts it between rows.
 RECORD_END = "\0" * ID_TYPE.itemsize
 SHARD_SEQUENCES = 8192
+# Runs of shards that are written one after another, so that disk never holds a shuffled copy of all sequences.
+PASSES = 3
 ROUNDS = 6
 
 
@@ -99,9 +101,14 @@ def write_shards(sequences: DataFrame, path: str, key: int = 0, shard_sequences:
     # One row per task that cut sequences, so small enough to broadcast.
     placed = sequences.join(F.broadcast(parts.select("part", before.alias("before"))), "part").withColumn(
         "slot", slot(F.col("before") + F.col("at"))).withColumn("shard", F.expr(f"slot div {shard_sequences}"))
-    # The session sets the number of partitions; each writes its range of shards one after another.
-    (placed.select("shard", "slot", "ids").repartitionByRange("shard").sortWithinPartitions("shard", "slot")
-     .select(F.col("ids").cast("string"), "shard").write.partitionBy("shard").option("lineSep", RECORD_END).text(path))
+    shards = max(1, -(-size // shard_sequences))
+    run = -(-shards // PASSES)
+    with shuffles_removed_early(sequences.sparkSession):
+        for first in range(0, shards, run):
+            # The session sets the number of partitions; each writes its range of shards one after another.
+            (placed.where(F.col("shard").between(first, first + run - 1)).select("shard", "slot", "ids")
+             .repartitionByRange("shard").sortWithinPartitions("shard", "slot").select(F.col("ids").cast("string"), "shard")
+             .write.mode("append" if first else "error").partitionBy("shard").option("lineSep", RECORD_END).text(path))
     stride = F.lit(sequence_ids * ID_TYPE.itemsize + len(RECORD_END))
     return placed.select("slot", "shard", (F.col("slot") % shard_sequences * stride).alias("byte_start"), "n_ids",
                          "ids_crc32")

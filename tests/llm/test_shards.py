@@ -2,6 +2,7 @@ import glob
 import os
 import tempfile
 import zlib
+from collections import Counter
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -45,3 +46,14 @@ def test_shards_hold_all_ids_at_their_slots(spark):
 def test_empty_table(spark):
     none = common.stored(shards.token_sequences(spark.createDataFrame([], "text string"), RANKS), "sequences")
     assert shards.write_shards(none, tempfile.mkdtemp(prefix="shards-") + "/out").count() == 0
+
+
+def test_shards_are_written_in_passes(spark):
+    docs = spark.createDataFrame([(f"document {i} " * 30,) for i in range(200)], "text string")
+    sequences = common.stored(shards.token_sequences(docs, RANKS, sequence_ids=64), "sequences")
+    path = tempfile.mkdtemp(prefix="shards-") + "/out"
+    shards.write_shards(sequences, path, shard_sequences=10, sequence_ids=64)
+    files = glob.glob(f"{path}/shard=*/part-*")
+    # Files of one write share the id after the task's number.
+    writes = Counter(os.path.basename(file).split("-", 2)[2].split(".")[0] for file in files)
+    assert len(files) > 6 and max(writes.values()) <= -(-len(files) // shards.PASSES)
