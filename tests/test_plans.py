@@ -1,8 +1,10 @@
 """Physical plans: JVM-only evaluation, top-k operators, pruned scans, partition-independence."""
 
+import re
+
 import pytest
 
-from cinelytics.operators import reports, stats, timeline
+from cinelytics.operators import genres, reports, stats, timeline
 from cinelytics.sources.tables import read_table
 
 
@@ -57,3 +59,16 @@ def test_sequence_queries_shuffle_their_rows_once(tables):
         text = plan_text(df)
         assert "isFinalPlan=true" in text
         assert "ReusedExchange" in text
+
+
+def test_genre_profile_keeps_no_sum_per_user_and_movie(tables):
+    text = plan_text(genres.user_genre_profile(tables["ratings"], tables["movies"]))
+    assert not re.search(r"keys=\[userId#\d+L?, movieId", text)
+
+
+def test_genre_profile_of_repeated_movies_and_absent_users(spark):
+    movies = spark.createDataFrame([(1, "A|B|A"), (1, "B|C"), (2, None), (3, "(no genres listed)")], "movieId long, genres string")
+    ratings = spark.createDataFrame([(7, 1, 4.0), (7, 1, 2.0), (7, 2, 5.0), (7, 3, 1.0), (7, 9, 1.0), (None, 1, 3.0), (8, 2, 3.0)],
+                                    "userId long, movieId long, rating double")
+    got = sorted(map(tuple, genres.user_genre_profile(ratings, movies).collect()))
+    assert got == [(7, genre, 2, 0.5, 3.0) for genre in "ABC"]
