@@ -8,6 +8,7 @@ root, so a rejected batch never touches a stored table.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from .named import run_named, saved_reports_path, show_preview
 
 STORED_SPECS = (MOVIES, RATINGS, LINKS, TAGS)
 REPORTS = ("movies_avg_rating", "most_active_users", "genre_count", "most_common_rating", "movies_under_25")
+# Rows whose distinct values one task of a column profile holds.
+PROFILED_ROWS = 500_000
 
 
 # --- CSV round trips ---------------------------------------------------------
@@ -167,14 +170,24 @@ def load_csv_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, store: str, specs=STORED_SPECS) -> DataFrame:
-    """Per stored column: rows, NULLs, empty texts and distinct values."""
-    cells = None
+    """Per stored column: rows, NULLs, empty texts and distinct values.
+
+    Values are counted among about ``PROFILED_ROWS`` rows at a time and then value by value over as
+    many tasks, so a larger table takes more tasks and not more memory in each.
+    """
+    counted, tasks = [], 0
     for spec in specs:
-        named = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+        rows = read_stored(spark, store, spec)
+        parts = 1 + rows.count() // PROFILED_ROWS
+        tasks += parts
+        part = F.pmod(F.xxhash64(*spec.columns), F.lit(parts)).cast("int").alias("part")
+        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                                     for c in spec.columns])).alias("cell")
-        table = read_stored(spark, store, spec).select(F.lit(spec.name).alias("table_name"), named)
-        cells = table if cells is None else cells.unionByName(table)
-    values = cells.groupBy("table_name", "cell.column_name", "cell.value").agg(F.count("*").alias("n"))
+        counted.append(rows.select(part, *spec.columns).repartitionById(parts, "part").select("part", cells)
+                       .groupBy("part", "cell.column_name", "cell.value").agg(F.count("*").alias("n"))
+                       .select(F.lit(spec.name).alias("table_name"), "column_name", "value", "n"))
+    key = ["table_name", "column_name", "value"]
+    values = reduce(DataFrame.unionByName, counted).repartition(tasks, *key).groupBy(*key).agg(F.sum("n").alias("n"))
     return values.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("num_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("num_nulls"),
         F.coalesce(F.sum(F.when(F.col("value") == "", F.col("n"))), F.lit(0)).alias("num_empty"),

@@ -134,3 +134,16 @@ def test_csv_folder_load_fails_before_any_table_changes(spark, small_dir, scratc
     with pytest.raises(ValidationError):
         loading.load_csv_folder(spark, f"{scratch}/in", f"{scratch}/store")
     assert read_stored(spark, f"{scratch}/store", TAGS).count() == 30
+
+
+def test_column_profile_takes_more_tasks_for_more_rows(spark, scratch, monkeypatch):
+    from cinelytics.sources.tables import replace_table
+    monkeypatch.setattr(loading, "PROFILED_ROWS", 10, raising=False)
+    for copies, tasks in ((2, 3), (20, 21)):
+        rows = [(1, 2, None, 3), (1, 2, "", 4), (1, 2, "a", 5), (1, 2, "a", 5), *[(n, 2, "a", n) for n in range(10, 16)]]
+        replace_table(spark.createDataFrame(rows * copies, TAGS.schema), scratch, TAGS)
+        profile = loading.column_profile(spark, scratch, (TAGS,))
+        assert bag(profile) == [("tags", "movieId", 10 * copies, 0, 0, 1), ("tags", "tag", 10 * copies, copies, copies, 2),
+                                ("tags", "timestamp", 10 * copies, 0, 0, 9), ("tags", "userId", 10 * copies, 0, 0, 7)]
+        plan = profile._jdf.queryExecution().executedPlan().toString()
+        assert f", {tasks}), REPARTITION_BY_NUM" in plan
