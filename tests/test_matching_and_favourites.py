@@ -50,6 +50,20 @@ def test_titles_match_like_a_full_comparison(spark):
     assert sum(1 for r in expected if r[5]) > 50
 
 
+def test_matching_folds_titles_without_null_checks(spark):
+    uploads = spark.createDataFrame([(1, 1, "Heat"), (1, 2, None), (1, 3, ""), (2, 1, "\U00010437\U00010437abcdefgx"), (2, 2, "Heat (1994)")],
+                                    "upload_id long, line_no long, title string")
+    # Ids and titles may repeat, and titles may be missing or have characters beyond 16 bits.
+    movies = spark.createDataFrame([(7, "heat"), (7, "HEAT"), (5, None), (None, "Heat (1995)"), (3, "Heat (1995)"), (9, "\U00010437\U00010428abcdefgh")],
+                                   "movieId long, title string")
+    found = match_titles(uploads, movies)
+    assert {tuple(r)[:2] + tuple(r)[3:] for r in found.collect()} == {
+        (1, 1, 7, "HEAT", 0), (1, 3, None, None, None), (2, 1, 9, "\U00010437\U00010428abcdefgh", 2), (2, 2, None, "Heat (1995)", 1)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Three uses of the uploads, three of the catalogue, and a filter on the length of misspelt titles; null checks would double them.
+    assert plan.count("ArrowEvalPython") <= 7
+
+
 def test_favourite_sets_match_counting_every_set(spark):
     draw = random.Random(3)
     ratings = [(user, movie, draw.choice((5.0, 5.0, 4.5)), 0) for user in range(150) for movie in range(1, 9)
