load_csv_folder: check casts, nulls and keys of a CSV table in one read

Symptom: Loading a folder with 700,000 ratings parsed every CSV file four times.
Evidence: Malformed numbers were counted in one action, nulls and repeated keys in a second, the load repeated the second, and storing the table parsed the files again.
Fix: One action counts all three, and the load takes it as its own check, so a table is read once to check it and once to store it.
Effect: at 1 GB of input CPU 2063 -> 1655 s, shuffle 3.25 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 15.13 -> 9.54 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10616 -> 8689 s, shuffle 24.52 -> 24.49 GB, spill 0.00 -> 0.00 GB, read 95.15 -> 59.60 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1967 -> 1569 s, shuffle 3.13 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 14.45 -> 9.12 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -16,17 +16,17 @@ class ValidationError(ValueError):
     """A batch broke a constraint; nothing of it was written."""
 
 
-def _null_flags(spec: TableSpec) -> list[tuple[str, F.Column]]:
-    """(name, condition) for a NULL in each required column and a NaN in required doubles."""
+def _null_flags(spec: TableSpec, cast_flag: str | None = None) -> list[tuple[str, F.Column]]:
+    """(name, condition) for a NULL in each required column, a NaN in required doubles and a failed cast."""
     flags = [(c, F.col(c).isNull()) for c in spec.required]
     flags += [(f"{f.name}_nan", F.coalesce(F.isnan(F.col(f.name)), F.lit(False))) for f in spec.schema.fields
               if f.name in spec.required and f.dataType.simpleString() == "double"]
-    return flags
+    return flags + ([(cast_flag, F.col(cast_flag))] if cast_flag else [])
 
 
-def null_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row: the number of NULLs in each required column (and NaN ratings)."""
-    return df.agg(*[F.count_if(cond).alias(name) for name, cond in _null_flags(spec)])
+def null_counts(df: DataFrame, spec: TableSpec, cast_flag: str | None = None) -> DataFrame:
+    """One row: the number of NULLs in each required column (and NaN ratings, and failed casts)."""
+    return df.agg(*[F.count_if(cond).alias(name) for name, cond in _null_flags(spec, cast_flag)])
 
 
 def duplicate_keys(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> DataFrame:
@@ -37,17 +37,19 @@ def duplicate_keys(df: DataFrame, spec: TableSpec, stored: DataFrame | None = No
     return keys.groupBy(*spec.key).count().where(F.col("count") > 1)
 
 
-def violations(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> dict[str, int]:
+def violations(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None,
+               cast_flag: str | None = None) -> dict[str, int]:
     """Counts of every kind of violation, from one pass over the batch; all zero when valid.
 
     For a keyed table the rows are grouped by key with their NULL flags
     summed, so the NOT NULL counts and the number of repeated keys come from
     the same scan and the same partially aggregated shuffle (a key repeated
-    in a large share of rows is combined before the shuffle).
+    in a large share of rows is combined before the shuffle). With ``cast_flag``,
+    rows where that column is true are counted along as ``null:<cast_flag>``.
     """
-    flags = _null_flags(spec)
+    flags = _null_flags(spec, cast_flag)
     if not spec.key:
-        row = null_counts(df, spec).first().asDict()
+        row = null_counts(df, spec, cast_flag).first().asDict()
         return {f"null:{k}": int(v or 0) for k, v in row.items()}
     cols = {name: f"_null_{i}" for i, (name, _) in enumerate(flags)}
     rows = df.select(*spec.key, *[cond.cast("int").alias(cols[name]) for name, cond in flags],
@@ -63,9 +65,11 @@ def violations(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None)
     return result
 
 
-def validate(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None) -> None:
-    """Raise ``ValidationError`` when the batch breaks a NOT NULL or key constraint."""
-    bad = {k: v for k, v in violations(df, spec, stored).items() if v}
+def validate(df: DataFrame, spec: TableSpec, stored: DataFrame | None = None, cast_flag: str | None = None) -> None:
+    """Raise ``ValidationError`` when the batch breaks a NOT NULL or key constraint, or has a row with ``cast_flag``."""
+    bad = {k: v for k, v in violations(df, spec, stored, cast_flag).items() if v}
+    if malformed := bad.get(f"null:{cast_flag}"):
+        raise ValidationError(f"{spec.name}: {malformed} rows with malformed numbers")
     if bad:
         raise ValidationError(f"{spec.name}: {bad}")
 
@@ -74,11 +78,7 @@ def validate_cast(cast: DataFrame, spec: TableSpec, flag: str = "_cast_error") -
     """Raise when any present text failed its cast; return the rows without the flag.
 
     One action evaluates every cast and every NOT NULL and key check, so bad
-    input never reaches a stored table.
+    input never reaches a stored table and is read once for all checks.
     """
-    counts = cast.agg(F.count_if(F.col(flag)).alias("bad")).first()
-    if counts["bad"]:
-        raise ValidationError(f"{spec.name}: {counts['bad']} rows with malformed numbers")
-    clean = cast.drop(flag)
-    validate(clean, spec)
-    return clean
+    validate(cast, spec, cast_flag=flag)
+    return cast.drop(flag)

@@ -67,11 +67,18 @@ def ratings_csv_read_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- stored tables -------------------------------------------------------------
 
-def load_tables(spark: SparkSession, inputs: dict[str, DataFrame], store_dir: str) -> dict[str, str]:
-    """Validate every input, then replace each stored table (nothing is written on failure)."""
+def load_tables(spark: SparkSession, inputs: dict[str, DataFrame], store_dir: str,
+                cast_flag: str | None = None) -> dict[str, str]:
+    """Validate every input, then replace each stored table (nothing is written on failure).
+
+    With ``cast_flag``, inputs have that column, and rows where it is true fail the load.
+    """
     specs = {s.name: s for s in STORED_SPECS}
     for name, df in inputs.items():
-        quality.validate(df, specs[name])
+        if cast_flag:
+            quality.validate_cast(df, specs[name], cast_flag)
+        else:
+            quality.validate(df, specs[name])
     return {name: replace_table(df, store_dir, specs[name]) for name, df in inputs.items()}
 
 
@@ -158,12 +165,9 @@ def load_csv_folder(spark: SparkSession, folder: str, store: str) -> DataFrame:
     fails the load before any stored table changes; a rerun replaces them. Returns a profile
     of every stored column.
     """
-    inputs = {}
-    for spec in STORED_SPECS:
-        flagged = csv.read_csv(spark, f"{folder}/{spec.name}.csv", spec, multiline=spec is not RATINGS, flag="_cast_error")
-        quality.validate_cast(flagged, spec)
-        inputs[spec.name] = flagged.drop("_cast_error")
-    load_tables(spark, inputs, store)
+    inputs = {spec.name: csv.read_csv(spark, f"{folder}/{spec.name}.csv", spec, multiline=spec is not RATINGS, flag="_cast_error")
+              for spec in STORED_SPECS}
+    load_tables(spark, inputs, store, cast_flag="_cast_error")
     write_users(spark, read_stored(spark, store, RATINGS), store)
     run_reports(spark, store)
     return column_profile(spark, store)

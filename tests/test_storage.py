@@ -136,6 +136,21 @@ def test_csv_folder_load_fails_before_any_table_changes(spark, small_dir, scratc
     assert read_stored(spark, f"{scratch}/store", TAGS).count() == 30
 
 
+def test_one_action_checks_casts_nulls_and_keys(spark, monkeypatch):
+    from cinelytics.operators.quality import validate_cast
+    # Made-up rows; the last column says whether a number was malformed.
+    rows = {"good": [(1, "A", "x", False), (2, "", "", False)], "malformed": [(1, "A", "x", False), (None, "B", "x", True)],
+            "null:title": [(1, None, "x", False)], "duplicate_key": [(1, "A", "x", False), (1, "B", "x", False)]}
+    actions = []
+    frames = {k: spark.createDataFrame(v, "movieId long, title string, genres string, _cast_error boolean") for k, v in rows.items()}
+    monkeypatch.setattr(type(frames["good"]), "first", lambda self: actions.append(1) or type(self).head(self))
+    assert validate_cast(frames["good"], MOVIES).columns == MOVIES.columns
+    assert len(actions) == 1
+    for problem in ("malformed", "null:title", "duplicate_key"):
+        with pytest.raises(ValidationError, match=problem):
+            validate_cast(frames[problem], MOVIES)
+
+
 def test_column_profile_takes_more_tasks_for_more_rows(spark, scratch, monkeypatch):
     from cinelytics.sources.tables import replace_table
     monkeypatch.setattr(loading, "PROFILED_ROWS", 10, raising=False)
